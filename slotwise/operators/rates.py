@@ -8,6 +8,8 @@ aggregation.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,3 +58,199 @@ def rank_within(df: DataFrame, part: list[str], rate: str, value: str) -> DataFr
     """
     w = Window.partitionBy(*part).orderBy(F.col(rate).asc(), F.col(value).asc_nulls_last())
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+# ---- weight of evidence -------------------------------------------------------
+
+
+def information_value(df: DataFrame, bin_col: str, label: str = "slot_noshow") -> DataFrame:
+    """Per bin: rows, positives, negatives, positive rate, weight of evidence and information value.
+
+    ``woe = ln((pos / P) / (neg / N))``, NULL when a bin lacks either class;
+    ``total_iv`` sums the non-NULL bin values and repeats on every row.  The
+    class totals come from the per-bin counts, a handful of rows.
+    """
+    bins = df.groupBy(bin_col).agg(
+        F.count(F.lit(1)).alias("count"),
+        F.sum(F.col(label)).cast("long").alias("pos"),
+    ).withColumn("neg", F.col("count") - F.col("pos"))
+    everything = Window.partitionBy()
+    p_share = F.col("pos") / F.sum("pos").over(everything)
+    n_share = F.col("neg") / F.sum("neg").over(everything)
+    woe = F.when((F.col("pos") > 0) & (F.col("neg") > 0), F.log(p_share / n_share))
+    with_woe = bins.select(
+        bin_col, "count", "pos", "neg",
+        (F.col("pos") / F.col("count")).alias("pos_rate"),
+        woe.alias("woe"),
+        ((p_share - n_share) * woe).alias("bin_iv"),
+    )
+    return with_woe.withColumn("total_iv", F.coalesce(F.sum("bin_iv").over(everything), F.lit(0.0)))
+
+
+# ---- supervised binning -------------------------------------------------------
+
+
+def _chi_square_p(stat: float) -> float:
+    """Upper tail of the chi-square distribution with one degree of freedom."""
+    return math.erfc(math.sqrt(max(stat, 0.0) / 2.0))
+
+
+def supervised_cuts(
+    df: DataFrame, x: str, label: str, min_share: float = 0.05, alpha: float = 0.05, max_depth: int = 8
+) -> list[int]:
+    """Cut points of ``x`` from recursive, significance-tested binary splits.
+
+    The rows are first reduced to a histogram of ``x`` (one row per distinct
+    value, with row and positive counts), so every later step works on that
+    small table.  At each level, each current bin is split at the value that
+    maximises the 2x2 chi-square statistic of ``x <= cut`` against the label,
+    among cuts that leave at least ``min_share`` of all rows on both sides.  A
+    split is kept when its p-value, Bonferroni-adjusted by the number of
+    candidate cuts in the bin, is below ``alpha``.  Bins are right-closed:
+    a cut ``c`` puts ``x <= c`` on the left.
+    """
+    hist = (
+        df.where(F.col(x).isNotNull())
+        .groupBy(F.col(x).alias("x"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).cast("long").alias("pos"))
+        .cache()
+    )
+    totals = hist.agg(F.sum("n"), F.sum("pos")).first()
+    total = totals[0] or 0
+    if total == 0:
+        return []
+    min_rows = min_share * total
+    cuts: list[int] = []
+    for _ in range(max_depth):
+        edges = sorted(cuts)
+        binned = hist.withColumn("bin", _bin_index(F.col("x"), edges))
+        w = Window.partitionBy("bin").orderBy("x")
+        whole = Window.partitionBy("bin")
+        stats = (
+            binned.withColumn("ln", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("lp", F.sum("pos").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("tn", F.sum("n").over(whole))
+            .withColumn("tp", F.sum("pos").over(whole))
+            .withColumn("rn", F.col("tn") - F.col("ln"))
+            .withColumn("rp", F.col("tp") - F.col("lp"))
+            .where((F.col("ln") >= min_rows) & (F.col("rn") >= min_rows))
+        )
+        # Pearson statistic of the 2x2 table (left/right by positive/negative).
+        a, b = F.col("lp").cast("double"), (F.col("ln") - F.col("lp")).cast("double")
+        c, d = F.col("rp").cast("double"), (F.col("rn") - F.col("rp")).cast("double")
+        n = F.col("tn").cast("double")
+        denom = (a + b) * (c + d) * (a + c) * (b + d)
+        chi = F.when(denom > 0, n * (a * d - b * c) * (a * d - b * c) / denom).otherwise(F.lit(0.0))
+        best = stats.withColumn("chi", chi).groupBy("bin").agg(
+            F.max_by(F.struct("chi", "x"), F.struct("chi", F.negative("x"))).alias("best"),
+            F.count(F.lit(1)).alias("candidates"),
+        )
+        new = [
+            int(r["best"]["x"])
+            for r in best.collect()
+            if _chi_square_p(r["best"]["chi"]) * r["candidates"] < alpha
+        ]
+        if not new:
+            break
+        cuts.extend(new)
+    hist.unpersist()
+    return sorted(cuts)
+
+
+def _bin_index(x: Column, cuts: list[int]) -> Column:
+    """Index of the right-closed bin of ``x`` among sorted ``cuts``."""
+    out = F.lit(len(cuts))
+    for i, c in reversed(list(enumerate(cuts))):
+        out = F.when(x <= F.lit(c), F.lit(i)).otherwise(out)
+    return out
+
+
+def bin_summary(df: DataFrame, x: str, label: str, cuts: list[int]) -> DataFrame:
+    """Rows, positives and rate per right-closed bin of ``x`` given the cut points."""
+    edges = sorted(cuts)
+    lows = [None, *edges]
+    highs = [*edges, None]
+    bounds = F.array(*[
+        F.struct(F.lit(i).alias("bin"), F.lit(lo).cast("long").alias("lower_exclusive"),
+                 F.lit(hi).cast("long").alias("upper_inclusive"))
+        for i, (lo, hi) in enumerate(zip(lows, highs))
+    ])
+    counted = df.where(F.col(x).isNotNull()).groupBy(_bin_index(F.col(x), edges).alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).cast("long").alias("noshows")
+    )
+    spans = df.sparkSession.range(1).select(F.explode(bounds).alias("b")).select("b.*")
+    return spans.join(counted, "bin", "left").select(
+        F.col("bin").cast("int").alias("bin"),
+        "lower_exclusive",
+        "upper_inclusive",
+        F.coalesce("n", F.lit(0)).alias("n"),
+        F.coalesce("noshows", F.lit(0)).alias("noshows"),
+        (F.col("noshows") / F.col("n")).alias("noshow_rate"),
+    )
+
+
+# ---- local quadratic smoothing ------------------------------------------------
+
+
+def local_quadratic_smooth(df: DataFrame, x: str, y: str, span: float = 0.75) -> DataFrame:
+    """Add ``smoothed``: a tricube-weighted local quadratic fit of ``y`` on ``x`` at each row.
+
+    Each row's neighbourhood is its ``q = floor(span * n)`` nearest rows by
+    ``|x_j - x_i|`` (ties at the q-th distance included); the weights are
+    ``(1 - (d / D)^3)^3`` with ``D`` the largest distance kept.  Rows with fewer
+    than three positively weighted neighbours keep their ``y``.
+
+    ``x`` must be distinct per row (a series such as one row per day).  Rows are
+    ranked by ``x``; a neighbourhood lies within ``q - 1`` ranks on either side,
+    so each row is paired only with the rank blocks of width ``q`` that can hold
+    its neighbours, through an equi-join on the block number.
+    """
+    n = df.count()
+    q = int(math.floor(span * n))
+    if n == 0:
+        return df.withColumn("smoothed", F.col(y).cast("double"))
+    width = max(q, 1)
+    ranked = df.withColumn("_r", F.row_number().over(Window.orderBy(x)) - 1).withColumn(
+        "_xd", F.col(x).cast("double")
+    ).withColumn("_yd", F.col(y).cast("double"))
+    points = ranked.select(
+        "_r", "_xd",
+        F.explode(F.sequence(
+            F.floor(F.greatest(F.col("_r") - width + 1, F.lit(0)) / width),
+            F.floor((F.col("_r") + width - 1) / width),
+        )).alias("_block"),
+    )
+    others = ranked.select(
+        F.floor(F.col("_r") / width).alias("_block"), F.col("_r").alias("_rj"),
+        F.col("_xd").alias("_xj"), F.col("_yd").alias("_yj"),
+    )
+    pairs = points.join(others, "_block").where(F.abs(F.col("_rj") - F.col("_r")) < width).select(
+        "_r", (F.col("_xj") - F.col("_xd")).alias("_u"), "_yj"
+    ).withColumn("_d", F.abs("_u"))
+    near = Window.partitionBy("_r").orderBy("_d")
+    kth = pairs.withColumn("_k", F.row_number().over(near)).where(F.col("_k") == q).select(
+        "_r", F.col("_d").alias("_dmax")
+    )
+    kept = pairs.join(kth, "_r").where(F.col("_d") <= F.col("_dmax"))
+    ratio = F.when(F.col("_dmax") > 0, F.col("_d") / F.col("_dmax")).otherwise(F.lit(1.0))
+    w = F.pow(1 - F.pow(ratio, 3), 3)
+    u = F.col("_u")
+    moments = kept.withColumn("_w", w).groupBy("_r").agg(
+        F.sum(F.col("_w")).alias("s0"), F.sum(F.col("_w") * u).alias("s1"),
+        F.sum(F.col("_w") * u * u).alias("s2"), F.sum(F.col("_w") * u * u * u).alias("s3"),
+        F.sum(F.col("_w") * u * u * u * u).alias("s4"), F.sum(F.col("_w") * F.col("_yj")).alias("t0"),
+        F.sum(F.col("_w") * u * F.col("_yj")).alias("t1"),
+        F.sum(F.col("_w") * u * u * F.col("_yj")).alias("t2"),
+        F.count_if(F.col("_w") > 0).alias("positive"),
+    )
+    s0, s1, s2, s3, s4 = (F.col(c) for c in ("s0", "s1", "s2", "s3", "s4"))
+    t0, t1, t2 = F.col("t0"), F.col("t1"), F.col("t2")
+    # Centred at x_i, the fitted value is the intercept; Cramer's rule on the 3x3 normal equations.
+    det = s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s3 * s2) + s2 * (s1 * s3 - s2 * s2)
+    det0 = t0 * (s2 * s4 - s3 * s3) - s1 * (t1 * s4 - s3 * t2) + s2 * (t1 * s3 - s2 * t2)
+    fit = moments.select(
+        "_r", F.when((F.col("positive") >= 3) & (det != 0), det0 / det).alias("_fit")
+    )
+    return ranked.join(fit, "_r", "left").select(
+        *df.columns, F.coalesce(F.col("_fit"), F.col("_yd")).alias("smoothed")
+    )

@@ -211,3 +211,44 @@ def feature_profile_report(
     output = output or sinks.work_path(spark, "feature_profile_report")
     sinks.write_table(result, output)
     return spark.read.parquet(output)
+
+
+# ---- binning and smoothing --------------------------------------------------
+
+LEAD_MIN_SHARE = 0.05
+TREND_ORIGIN = "2019-01-01"
+TREND_SPAN = 0.75
+
+
+def _train_rows(spark: SparkSession, source: str, cfg: Config) -> DataFrame:
+    from slotwise.plans.evaluation import split_rows
+
+    return split_rows(load_scheduling(spark, source), cfg).where(F.col("split") == "train")
+
+
+def information_value_table(spark: SparkSession, source: str, cfg: Config = C.DEFAULT) -> DataFrame:
+    """Weight of evidence and information value of the lead-time bands on the training split."""
+    return RT.information_value(_train_rows(spark, source, cfg), "date_diff_category")
+
+
+def optimal_lead_bins(spark: SparkSession, source: str, cfg: Config = C.DEFAULT) -> DataFrame:
+    """Supervised lead-day bins of the training cohort, each holding at least 5% of rows.
+
+    Cut points come from recursive chi-square-tested splits of the lead-day
+    histogram; the result lists every bin with its bounds, rows and no-show rate.
+    """
+    rows = _cohort(spark, source, cfg).where(F.col("date_diff").isNotNull())
+    cuts = RT.supervised_cuts(rows, "date_diff", "slot_noshow", LEAD_MIN_SHARE)
+    return RT.bin_summary(rows, "date_diff", "slot_noshow", cuts)
+
+
+def smoothed_rate_trend(spark: SparkSession, source: str, cfg: Config = C.DEFAULT) -> DataFrame:
+    """Daily unfilled share with a local quadratic trend (span 0.75) drawn through it.
+
+    The series has one row per visit day, so its size follows the calendar,
+    not the number of bookings.
+    """
+    daily = unfilled_rate_daily(spark, source, cfg).select("appointmentdate", "open_percentage")
+    series = daily.withColumn("_x", F.datediff("appointmentdate", F.lit(TREND_ORIGIN)))
+    smoothed = RT.local_quadratic_smooth(series, "_x", "open_percentage", TREND_SPAN)
+    return smoothed.select("appointmentdate", "open_percentage", "smoothed")
