@@ -31,11 +31,25 @@ from slotwise.sources.tables import Scheduling
 DATE = "appointmentdate"
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+
+
 def booking_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Booking rows read as a stream of Parquet files with the declared schema."""
+    """Booking rows read as a stream of Parquet files with the declared schema.
+
+    ``path`` is a folder that receives booking files, or one stored file; a
+    file is watched through its folder with a filter on its name, since a
+    file stream always lists a folder.
+    """
     reader = spark.readStream.schema(schemas.APPOINTMENT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not _is_directory(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or ".")
     return reader.parquet(path)
 
 
@@ -57,8 +71,9 @@ class DateRecompute:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.dropDuplicates(["appointmentid"]).withColumn("batch_id", F.lit(batch_id))
+        # One writer task per visit date keeps the history at one file per date and batch.
         (
-            rows.write.mode("overwrite")
+            rows.repartition(DATE).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id", DATE)
             .parquet(self.history_path)
@@ -71,7 +86,7 @@ class DateRecompute:
         history = history.dropDuplicates(["appointmentid"])
         result = self.compute(dataclasses.replace(self.static, appointment=history)).select(*self.columns)
         (
-            result.write.mode("overwrite")
+            result.repartition(DATE).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DATE)
             .parquet(self.output_path)
