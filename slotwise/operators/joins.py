@@ -1,7 +1,9 @@
 """Join helpers that keep the plan safe at scale.
 
 * Fixed dimensions (types, departments, procedure codes, ZIP centroids) have a
-  fixed row count, so they are broadcast outright.
+  row count that does not follow the booking volume.  They are broadcast after
+  a row count confirms they are under ``MAX_BROADCAST_ROWS``; a larger one is
+  left to Spark's own join choice (a sort-merge join).
 * Tables that grow with the data (providers, patients) are left to Spark's
   size-based choice: the planner broadcasts them only below
   ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a sort-merge join.
@@ -16,11 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NULL_KEY_SALTS = 1024
+# About 2e6 narrow dimension rows stay well below the default 8 GB broadcast limit.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_fixed(df: DataFrame) -> DataFrame:
-    """Broadcast a dimension whose row count does not grow with the data."""
-    return F.broadcast(df)
+def broadcast_fixed(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a dimension table when a count shows it is small; otherwise leave the choice to Spark."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
 
 
 def left_join_nullable_key(
