@@ -149,7 +149,19 @@ def fit_on_vectors(
 def predict_proba(model: PipelineModel, rows: DataFrame, allow: bool = False) -> DataFrame:
     """Add ``probability`` of class 1 from a saved pipeline."""
     allow_unseen(model, allow)
-    scored = model.transform(rows)
+    if allow:
+        # An unseen level gets the indexer's extra index, which the encoder (dropLast with
+        # "keep") encodes as all zeros.  The indexer's metadata counts that extra level, so it
+        # is cleared for the encoder to use the sizes it was fitted with.
+        indexer = model.stages[0]
+        outputs = set(indexer.getOutputCols())
+        indexed = indexer.transform(rows)
+        plain = indexed.select(
+            *[F.col(c).alias(c, metadata={}) if c in outputs else F.col(c) for c in indexed.columns]
+        )
+        scored = PipelineModel(stages=model.stages[1:]).transform(plain)
+    else:
+        scored = model.transform(rows)
     return scored.withColumn("probability", vector_to_array(F.col("probability"))[1]).drop(
         "features", "rawPrediction", "prediction", *[c for c in scored.columns if c.endswith(("__idx", "__vec"))]
     )

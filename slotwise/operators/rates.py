@@ -210,6 +210,7 @@ def local_quadratic_smooth(df: DataFrame, x: str, y: str, span: float = 0.75) ->
     if n == 0:
         return df.withColumn("smoothed", F.col(y).cast("double"))
     width = max(q, 1)
+    # One ordered pass over the series; a day series has at most a few thousand rows.
     ranked = df.withColumn("_r", F.row_number().over(Window.orderBy(x)) - 1).withColumn(
         "_xd", F.col(x).cast("double")
     ).withColumn("_yd", F.col(y).cast("double"))
