@@ -67,7 +67,7 @@ def prior_noshow_counts(resolved: DataFrame) -> DataFrame:
     )
     return with_patient.select("appointmentid", "patientid", "appointmentdate").join(
         prior, ["patientid", "appointmentdate"]
-    )
+    ).select("appointmentid", "patientid", "appointmentdate", "prior_noshows")
 
 
 def recode_demographics(patients: DataFrame) -> DataFrame:

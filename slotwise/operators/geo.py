@@ -20,8 +20,10 @@ def patient_geocode(patients: DataFrame, centroids: DataFrame) -> DataFrame:
     cent = centroids.select(
         F.col("zipcode").alias("zip_key"), F.col("lng").alias("longitude"), F.col("lat").alias("latitude")
     )
-    return patients.select("patientid", R.zip_key(F.col("zip")).alias("zip_key")).join(
-        broadcast_fixed(cent), "zip_key", "left"
+    return (
+        patients.select("patientid", R.zip_key(F.col("zip")).alias("zip_key"))
+        .join(broadcast_fixed(cent), "zip_key", "left")
+        .select("patientid", "zip_key", "longitude", "latitude")
     )
 
 
