@@ -25,6 +25,20 @@ DISTANCE_COLUMNS = [
 ]
 
 
+
+# DuckDB statement of each patient's ZIP key and centroid, over views named ``patient``
+# and ``zip_centroid``; the tests compare patient_geocode with it.
+PATIENT_GEOCODE_SQL = """
+WITH keyed AS (
+    SELECT patientid,
+           CASE WHEN strpos(zip, '-') > 0 THEN substr(zip, 1, strpos(zip, '-') - 1) ELSE zip END AS zip_key
+    FROM patient
+)
+SELECT k.patientid, k.zip_key, z.lng AS longitude, z.lat AS latitude
+FROM keyed k
+LEFT JOIN zip_centroid z ON z.zipcode = k.zip_key
+"""
+
 def patient_geocode(spark: SparkSession, source: str) -> DataFrame:
     """Each patient's ZIP key and centroid coordinates."""
     return G.patient_geocode(read_table(spark, source, "patient"), load_zip_centroids(spark, source))

@@ -14,6 +14,17 @@ from slotwise.sources import sinks
 from slotwise.sources.tables import load_billing, load_scheduling
 
 
+
+# DuckDB statement of the distinct office-visit codes per claim, over views named
+# ``claimtransaction`` and ``procedurecode``; the tests compare visit_procedure_codes with it.
+VISIT_PROCEDURE_CODES_SQL = """
+SELECT DISTINCT t.claimid, t.procedurecode, p.procedurecodedescription, p.procedurecodegroup
+FROM claimtransaction t
+JOIN procedurecode p ON t.procedurecode = p.procedurecode
+WHERE t.claimid IS NOT NULL
+  AND starts_with(upper(p.procedurecodedescription), 'OFFICE/OUT')
+"""
+
 def visit_procedure_codes(spark: SparkSession, source: str) -> DataFrame:
     """Distinct office-visit billing codes of each claim."""
     billing = load_billing(spark, source)

@@ -23,6 +23,31 @@ FULL_END = dt.date(2022, 12, 31)
 TRAIN_END = dt.date(2022, 6, 30)
 
 
+
+# DuckDB statement of the booking-row outcome, over a view named ``appointment``;
+# the tests compare slot_outcome with it.
+SLOT_OUTCOME_SQL = """
+WITH rows AS (
+    SELECT DISTINCT appointmentid, appointmentdate, appointmentcancelleddatetime,
+           appointmentcancelreason, appointmentstatus
+    FROM appointment
+), timed AS (
+    SELECT *, CAST(appointmentdate - CAST(appointmentcancelleddatetime AS DATE) AS INTEGER) AS t
+    FROM rows
+)
+SELECT appointmentid,
+       t AS time_to_cancel,
+       CASE
+           WHEN t = 0 AND appointmentcancelreason IS NOT NULL THEN 'Same Day Cancellation'
+           WHEN t > 0 THEN 'Cancelled Before Scheduled Appointment'
+           WHEN t < 0 OR upper(appointmentcancelreason) IN ('PATIENT NO SHOW', 'NO SHOW NO CALL')
+               THEN 'No Call, No Show'
+           WHEN appointmentstatus = '4 - Charge Entered' THEN 'Attended'
+           ELSE 'Open Slot'
+       END AS outcome
+FROM timed
+"""
+
 def history_extract(
     spark: SparkSession,
     source: str,
