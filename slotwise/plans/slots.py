@@ -48,6 +48,25 @@ SELECT appointmentid,
 FROM timed
 """
 
+
+# DuckDB statement of the default site-name rules, over a view named ``department``;
+# the tests compare department_name_clean with it.
+DEPARTMENT_NAME_CLEAN_SQL = """
+SELECT departmentid,
+       departmentname,
+       CASE
+           WHEN starts_with(departmentname, 'Halvern Med ') THEN replace(departmentname, 'Halvern Med - ', '')
+           WHEN contains(departmentname, 'COVID') THEN 'Halvern Med COVID Clinic - Central'
+           WHEN departmentname = 'Halvern Med-Millbrook' THEN 'Millbrook'
+           WHEN contains(departmentname, 'SATELLITE') THEN 'Halvern Med Satellite-Downtown'
+       END AS department_clean,
+       CASE
+           WHEN starts_with(upper(departmentname), 'HALVERN MED') OR starts_with(upper(departmentname), 'HMP')
+               THEN 1 ELSE 0
+       END AS own_prefix
+FROM department
+"""
+
 def history_extract(
     spark: SparkSession,
     source: str,
