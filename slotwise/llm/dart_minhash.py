@@ -28,7 +28,7 @@ from slotwise.sources.sinks import work_path
 #: A pair of similarity 0.8 shares no band in 1 of 20,000 cases, one of 0.9 in 1 of 10^9.
 BANDS, ROWS = 25, 5
 #: Buckets of at most so many texts are compared pair by pair; larger ones are first split further.
-SMALL_BUCKET = 32
+SMALL_BUCKET = 100
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:
@@ -71,11 +71,12 @@ def text_classes(documents: DataFrame, similarity: float, words: int) -> DataFra
     spark = documents.sparkSession
     source = documents.select("doc_id", "text", copy_key(F.col("text")).alias("copy")).filter("text is not null")
     path = work_path(spark, "signatures")
-    sketched = source.mapInArrow(partial(_band_keys, words=words), "doc_id long, copy binary, bands array<long>")
-    sketched.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")).write.parquet(path)
+    sketched = source.mapInArrow(partial(_band_keys, words=words), "doc_id long, copy binary, runs long, bands array<long>")
+    sketched.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.first("runs").alias("runs"), F.first("bands").alias("bands")).write.parquet(path)
     texts = spark.read.parquet(path)
 
-    buckets = _shared(texts.select("copy", F.posexplode("bands").alias("last", "bucket"))).checkpoint()
+    # Every text is a class of its own at first.
+    buckets = _mixed(texts.select("copy", "runs", F.posexplode("bands").alias("last", "bucket"), F.col("copy").alias("label"))).checkpoint()
     wanted = source.join(buckets.select("copy").distinct(), "copy", "left_semi")
     path = work_path(spark, "candidates")
     wanted.groupBy("copy").agg(F.first("text").alias("text")).write.parquet(path)
@@ -84,23 +85,25 @@ def text_classes(documents: DataFrame, similarity: float, words: int) -> DataFra
     def similar(pairs: DataFrame) -> DataFrame:
         return _similar_pairs(pairs, candidates, similarity, words)
 
-    # Comparing with one text of each bucket joins most of a large class; the rest need only look at other classes.
-    links = similar(_hub_pairs(buckets)).checkpoint()
-    labels = components(links)
+    links = None
     while True:
-        mixed = _mixed(buckets, labels).checkpoint()
-        small = mixed.filter(F.col("members") <= SMALL_BUCKET).filter("copy != hub")
-        pairs = small.alias("x").join(small.alias("y"), "bucket").filter("x.copy < y.copy and x.label != y.label")
-        links = links.union(similar(pairs.select(F.col("x.copy").alias("a"), F.col("y.copy").alias("b")))).checkpoint()
-        large = mixed.filter(F.col("members") > SMALL_BUCKET)
+        # Comparing with one text of each bucket joins most of a large class; the rest need only look at other classes.
+        hubs = buckets.filter("label != hub.label").filter(_close("runs", "hub.runs", similarity)).select(F.col("hub.copy").alias("a"), F.col("copy").alias("b"))
+        links = _joined(links, similar(hubs))
+        labels = components(links)
+        own = labels.select(F.col("node").alias("copy"), F.col("label").alias("now"))
+        buckets = buckets.drop("members", "hub").join(own, "copy", "left").withColumn("label", F.coalesce("now", "copy"))
+        buckets = _mixed(buckets.select("copy", "runs", "last", "bucket", "label")).checkpoint()
+        # The bucket's first text has been compared with all others.
+        small = buckets.filter(F.col("members") <= SMALL_BUCKET).filter("copy != hub.copy").select("copy", "runs", "bucket", "label")
+        pairs = small.alias("x").join(small.alias("y"), "bucket").filter("x.copy < y.copy and x.label != y.label").filter(_close("x.runs", "y.runs", similarity))
+        links = _joined(links, similar(pairs.select(F.col("x.copy").alias("a"), F.col("y.copy").alias("b"))))
+        large = buckets.filter(F.col("members") > SMALL_BUCKET).select("copy", "runs", "last", "bucket", "label")
         if large.isEmpty():
             break
         # Similar texts agree in several bands: split the bucket by each band after those that it has in common.
-        finer = large.select("copy", "bucket", "last").join(texts.select("copy", F.posexplode("bands").alias("next", "band")), "copy")
-        finer = finer.filter("next > last").select("copy", F.col("next").alias("last"), F.xxhash64("bucket", "band").alias("bucket"))
-        buckets = _shared(finer).checkpoint()
-        links = links.union(similar(_hub_pairs(buckets))).checkpoint()
-        labels = components(links)
+        finer = large.join(texts.select("copy", F.posexplode("bands").alias("next", "band")), "copy").filter("next > last")
+        buckets = _mixed(finer.select("copy", "runs", F.col("next").alias("last"), F.xxhash64("bucket", "band").alias("bucket"), "label")).checkpoint()
     labels = components(links)
 
     joined = texts.select("copy", "doc_id").join(labels.withColumnRenamed("node", "copy"), "copy", "left")
@@ -110,21 +113,19 @@ def text_classes(documents: DataFrame, similarity: float, words: int) -> DataFra
     return joined.join(classes, "label").select("copy", F.col("first.doc_id").alias("class_id"), F.col("first.copy").alias("class_copy"), "class_texts")
 
 
-def _shared(buckets: DataFrame) -> DataFrame:
-    """Buckets (copy, last, bucket) with more than one text, with their size and their first text."""
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min("copy").alias("hub")).filter("members > 1")
-    return buckets.join(sizes, "bucket")
+def _mixed(buckets: DataFrame) -> DataFrame:
+    """The buckets (copy, runs, last, bucket, label) with texts of more than one class, with their size and first text as members and hub."""
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min(F.struct("copy", "label", "runs")).alias("hub"), F.min("label").alias("low"), F.max("label").alias("high"))
+    return buckets.join(sizes.filter("low != high").drop("low", "high"), "bucket")
 
 
-def _hub_pairs(buckets: DataFrame) -> DataFrame:
-    return buckets.filter("copy != hub").select(F.col("hub").alias("a"), F.col("copy").alias("b"))
+def _close(left: str, right: str, similarity: float) -> Column:
+    """Whether two numbers of runs of words leave room for the similarity."""
+    return F.least(left, right) >= similarity * F.greatest(left, right)
 
 
-def _mixed(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Buckets whose texts belong to more than one class, with each text's class as label."""
-    labelled = buckets.join(labels.withColumnRenamed("node", "copy"), "copy", "left").withColumn("label", F.coalesce("label", "copy"))
-    mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
-    return labelled.join(mixed.select("bucket"), "bucket", "left_semi")
+def _joined(links: DataFrame | None, more: DataFrame) -> DataFrame:
+    return (links.union(more) if links else more).checkpoint()
 
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float, words: int) -> DataFrame:
@@ -173,7 +174,8 @@ def _band_keys(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
             keys = mix(keys + darts[:, row::ROWS] + np.arange(BANDS, dtype=np.uint64))
         ends = np.r_[0, np.cumsum(np.where(filled, BANDS, 0))].astype(np.int32)
         bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].reshape(-1).view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("copy"), bands], ["doc_id", "copy", "bands"])
+        runs = pa.array(np.bincount(text, minlength=batch.num_rows))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("copy"), runs, bands], ["doc_id", "copy", "runs", "bands"])
 
 
 def dart_signatures(elements: np.ndarray, owner: np.ndarray, owners: int, coordinates: int) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ WINDOW, STEP = 64, 54
 BUCKETS = 1 << 14
 VECTOR, HIDDEN = 8, 8
 #: At most so many labelled documents of each class are used for training.
-TRAINING_DOCUMENTS = 1500
+TRAINING_DOCUMENTS = 1000
 STEPS, BATCH, RATE = 200, 128, 0.02
 
 Model = dict[str, np.ndarray]

@@ -61,13 +61,20 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes, equal on every machine."""
+        """A 64-bit hash of each word's bytes, equal on every machine. The words must be in the order of the text."""
         size = len(self.data)
+        if size > 2 * SLICE_BYTES and len(self.start) > 1:  # in parts, as the sums take 8 bytes for each byte of text
+            half = min(len(self.start) - 1, max(1, int(np.searchsorted(self.start, self.start[0] + (self.end[-1] - self.start[0]) // 2))))
+            return np.concatenate([self._between(0, half).hashes(), self._between(half, len(self.start)).hashes()])
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * _power(_BASE, size), out=sums[1:])
         own = (sums[self.end] - sums[self.start]) * _power(_BASE_INVERSE, size + 1)[self.start]
         return mix(own + (self.end - self.start).astype(np.uint64))
 
+    def _between(self, first: int, last: int) -> Words:
+        low, high = self.start[first], self.end[last - 1]
+        return Words(self.data[low:high], self.start[first:last] - low, self.end[first:last] - low, self.bounds)
+
     def text_index(self) -> np.ndarray:
         """For each word, the position of its text in the batch."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
