@@ -22,13 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.graph import components
-from slotwise.llm.words import mix, slices, split_words, window_hashes
+from slotwise.llm.words import mix, slices, split_words, text_bytes, window_hashes
 from slotwise.sources.sinks import work_path
 
 #: A pair of similarity 0.8 shares no band in 1 of 20,000 cases, one of 0.9 in 1 of 10^9.
 BANDS, ROWS = 25, 5
 #: Buckets of at most so many texts are compared pair by pair; larger ones are first split further.
-SMALL_BUCKET = 100
+SMALL_BUCKET = 32
+#: Pairs that agree in less than this share of all coordinates are not compared; 1 pair of 70,000 with similarity 0.8 does.
+LEAST_AGREEMENT = 0.65
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:
@@ -71,8 +73,8 @@ def text_classes(documents: DataFrame, similarity: float, words: int) -> DataFra
     spark = documents.sparkSession
     source = documents.select("doc_id", "text", copy_key(F.col("text")).alias("copy")).filter("text is not null")
     path = work_path(spark, "signatures")
-    sketched = source.mapInArrow(partial(_band_keys, words=words), "doc_id long, copy binary, runs long, bands array<long>")
-    sketched.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.first("runs").alias("runs"), F.first("bands").alias("bands")).write.parquet(path)
+    sketched = source.mapInArrow(partial(_band_keys, words=words), "doc_id long, copy binary, runs long, bands array<long>, print binary")
+    sketched.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.first("runs").alias("runs"), F.first("bands").alias("bands"), F.first("print").alias("print")).write.parquet(path)
     texts = spark.read.parquet(path)
 
     # Every text is a class of its own at first.
@@ -83,7 +85,7 @@ def text_classes(documents: DataFrame, similarity: float, words: int) -> DataFra
     candidates = spark.read.parquet(path)
 
     def similar(pairs: DataFrame) -> DataFrame:
-        return _similar_pairs(pairs, candidates, similarity, words)
+        return _similar_pairs(_agreeing_pairs(pairs, texts), candidates, similarity, words)
 
     links = None
     while True:
@@ -94,8 +96,7 @@ def text_classes(documents: DataFrame, similarity: float, words: int) -> DataFra
         own = labels.select(F.col("node").alias("copy"), F.col("label").alias("now"))
         buckets = buckets.drop("members", "hub").join(own, "copy", "left").withColumn("label", F.coalesce("now", "copy"))
         buckets = _mixed(buckets.select("copy", "runs", "last", "bucket", "label")).checkpoint()
-        # The bucket's first text has been compared with all others.
-        small = buckets.filter(F.col("members") <= SMALL_BUCKET).filter("copy != hub.copy").select("copy", "runs", "bucket", "label")
+        small = buckets.filter(F.col("members") <= SMALL_BUCKET).select("copy", "runs", "bucket", "label")
         pairs = small.alias("x").join(small.alias("y"), "bucket").filter("x.copy < y.copy and x.label != y.label").filter(_close("x.runs", "y.runs", similarity))
         links = _joined(links, similar(pairs.select(F.col("x.copy").alias("a"), F.col("y.copy").alias("b"))))
         large = buckets.filter(F.col("members") > SMALL_BUCKET).select("copy", "runs", "last", "bucket", "label")
@@ -114,9 +115,20 @@ def text_classes(documents: DataFrame, similarity: float, words: int) -> DataFra
 
 
 def _mixed(buckets: DataFrame) -> DataFrame:
-    """The buckets (copy, runs, last, bucket, label) with texts of more than one class, with their size and first text as members and hub."""
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min(F.struct("copy", "label", "runs")).alias("hub"), F.min("label").alias("low"), F.max("label").alias("high"))
-    return buckets.join(sizes.filter("low != high").drop("low", "high"), "bucket")
+    """The buckets (copy, runs, last, bucket, label) with texts of more than one class, with their size as members and a text as hub.
+
+    The hub is the bucket's text that meets the most other texts in all its buckets. In a large group of
+    copies of one text, each changed elsewhere, that is the original, to which all others are closest.
+    """
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min("label").alias("low"), F.max("label").alias("high"))
+    buckets = buckets.join(sizes.filter("low != high").drop("low", "high"), "bucket").checkpoint()
+    met = buckets.groupBy("copy").agg(F.sum("members").alias("met"))
+    hubs = buckets.join(met, "copy").groupBy("bucket").agg(F.max(F.struct("met", "copy", "label", "runs")).alias("hub"))
+    return buckets.join(hubs, "bucket")
+
+
+def _joined(links: DataFrame | None, more: DataFrame) -> DataFrame:
+    return (links.union(more) if links else more).checkpoint()
 
 
 def _close(left: str, right: str, similarity: float) -> Column:
@@ -124,15 +136,23 @@ def _close(left: str, right: str, similarity: float) -> Column:
     return F.least(left, right) >= similarity * F.greatest(left, right)
 
 
-def _joined(links: DataFrame | None, more: DataFrame) -> DataFrame:
-    return (links.union(more) if links else more).checkpoint()
+def _agreeing_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b), each once, whose signatures leave room for the similarity, by a byte of each coordinate."""
+    first, second = (texts.select(F.col("copy").alias(side), F.col("print").alias(f"print_{side}")) for side in "ab")
+    return pairs.distinct().join(first, "a").join(second, "b").mapInArrow(_keep_agreeing, "a binary, b binary")
+
+
+def _keep_agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        left, right = (text_bytes(batch.column(f"print_{side}"))[1].reshape(-1, BANDS * ROWS) for side in "ab")
+        yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(axis=1) >= LEAST_AGREEMENT))
 
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float, words: int) -> DataFrame:
     """The pairs (a, b) whose texts reach the similarity."""
     first = texts.select(F.col("copy").alias("a"), F.col("text").alias("text"))
     second = texts.select(F.col("copy").alias("b"), F.col("text").alias("other"))
-    both = pairs.distinct().join(first, "a").join(second, "b").select("a", "b", "text", "other")
+    both = pairs.join(first, "a").join(second, "b").select("a", "b", "text", "other")
     return both.mapInArrow(partial(_keep_similar, similarity=similarity, words=words), "a binary, b binary")
 
 
@@ -175,7 +195,8 @@ def _band_keys(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
         ends = np.r_[0, np.cumsum(np.where(filled, BANDS, 0))].astype(np.int32)
         bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].reshape(-1).view(np.int64)))
         runs = pa.array(np.bincount(text, minlength=batch.num_rows))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("copy"), runs, bands], ["doc_id", "copy", "runs", "bands"])
+        prints = pa.array([row.tobytes() for row in darts.astype(np.uint8)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("copy"), runs, bands, prints], ["doc_id", "copy", "runs", "bands", "print"])
 
 
 def dart_signatures(elements: np.ndarray, owner: np.ndarray, owners: int, coordinates: int) -> tuple[np.ndarray, np.ndarray]:

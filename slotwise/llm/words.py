@@ -102,10 +102,10 @@ def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = True) -> Words:
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets and UTF-8 bytes of a column of texts; nulls count as empty."""
+    """Offsets and bytes of a column of texts or binaries; nulls count as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], texts.type)
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     if not len(texts):
         return np.zeros(1, np.int64), np.zeros(0, np.uint8)
     _, places, values = texts.buffers()
