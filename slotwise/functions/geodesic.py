@@ -27,7 +27,10 @@ TOLERANCE = 1e-12
 
 
 def vincenty_metres_np(lat1, lon1, lat2, lon2) -> np.ndarray:
-    """Vincenty inverse distance in metres for arrays of coordinates in degrees."""
+    """Vincenty inverse distance in metres for arrays of coordinates in degrees.
+
+    NaN where the iteration does not settle, which happens for nearly opposite points of the globe.
+    """
     lat1, lon1, lat2, lon2 = (np.asarray(x, dtype=float) for x in (lat1, lon1, lat2, lon2))
     f, a, b = WGS84_F, WGS84_A, WGS84_B
     u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
@@ -35,6 +38,7 @@ def vincenty_metres_np(lat1, lon1, lat2, lon2) -> np.ndarray:
     big_l = np.radians(lon2 - lon1)
     su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
     lam = big_l.copy()
+    settled = np.zeros(lam.shape, dtype=bool)
     with np.errstate(invalid="ignore", divide="ignore"):
         for _ in range(MAX_ITERATIONS):
             sl, cl = np.sin(lam), np.cos(lam)
@@ -46,9 +50,9 @@ def vincenty_metres_np(lat1, lon1, lat2, lon2) -> np.ndarray:
             c2sm = np.where(cos2_a == 0, 0.0, cos_s - 2 * su1 * su2 / cos2_a)
             c = f / 16 * cos2_a * (4 + f * (4 - 3 * cos2_a))
             new = big_l + (1 - c) * f * sin_a * (sigma + c * sin_s * (c2sm + c * cos_s * (-1 + 2 * c2sm**2)))
-            done = np.all(np.abs(new - lam) <= TOLERANCE) if len(lam) else True
+            settled = np.abs(new - lam) <= TOLERANCE
             lam = new
-            if done:
+            if settled.all():
                 break
         sl, cl = np.sin(lam), np.cos(lam)
         sin_s = np.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
@@ -65,7 +69,7 @@ def vincenty_metres_np(lat1, lon1, lat2, lon2) -> np.ndarray:
         )
         dist = b * big_a * (sigma - d_sigma)
     same = (lat1 == lat2) & (lon1 == lon2)
-    return np.where(same, 0.0, dist)
+    return np.where(same, 0.0, np.where(settled, dist, np.nan))
 
 
 @F.pandas_udf(T.DoubleType())
@@ -77,7 +81,7 @@ def _vincenty_miles(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.
 
 
 def vincenty_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Ellipsoidal distance in metres divided by 1609, the mile the reports use; NULL if a coordinate is NULL."""
+    """Ellipsoidal distance in metres divided by 1609, the mile the reports use; NULL if a coordinate is NULL or the points are nearly opposite."""
     return _vincenty_miles(lat1, lon1, lat2, lon2)
 
 

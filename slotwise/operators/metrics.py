@@ -30,7 +30,8 @@ def score_counts(scored: DataFrame, score: str = "probability") -> DataFrame:
 def running_totals(counts: DataFrame, cols: list[str] = ["pos", "neg"]) -> DataFrame:
     """Add ``cum_<col>``: totals over all scores greater than or equal to each row's score."""
     splits = sorted(set(counts.approxQuantile("score", [i / RANGES for i in range(1, RANGES)], 0.001)))
-    splits = [float("-inf"), *[s for s in splits if s == s], float("inf")]
+    # Without any score there is no quantile, but the ranges need one inner bound.
+    splits = [float("-inf"), *([s for s in splits if s == s] or [0.0]), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="score", outputCol="_range", handleInvalid="keep").transform(counts)
     within = Window.partitionBy("_range").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
     per_range = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
@@ -111,7 +112,7 @@ def curve_areas(counts: DataFrame) -> DataFrame:
     P, N = F.col("_P").cast("double"), F.col("_N").cast("double")
     tp, fp = F.col("cum_pos").cast("double"), F.col("cum_neg").cast("double")
     tp0, fp0 = tp - F.col("pos"), fp - F.col("neg")
-    roc_step = (fp / N - fp0 / N) * (tp / P + tp0 / P) / 2
+    roc_step = F.try_divide((fp - fp0) * (tp + tp0), 2 * N * P)
     rec, rec0 = _div0(tp, P), _div0(tp0, P)
     prec = tp / (tp + fp)
     prec0 = F.when(tp0 + fp0 == 0, F.lit(1.0)).otherwise(tp0 / (tp0 + fp0))
@@ -119,7 +120,7 @@ def curve_areas(counts: DataFrame) -> DataFrame:
     return c.agg(
         F.when((F.first("_P") > 0) & (F.first("_N") > 0), F.sum(roc_step)).alias("roc_auc"),
         F.sum(pr_step).alias("pr_auc"),
-        (F.first("_P") / (F.first("_P") + F.first("_N"))).alias("no_skill"),
+        F.try_divide(F.first("_P"), F.first("_P") + F.first("_N")).alias("no_skill"),
     )
 
 

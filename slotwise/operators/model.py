@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -120,25 +120,34 @@ def _logistic(total_weight: float, tol: float, max_iter: int) -> LogisticRegress
     )
 
 
-def fit_weighted(train: DataFrame, tol: float = 1e-6, max_iter: int = 150) -> PipelineModel:
+class NotConverged(RuntimeError):
+    """A fit that reached its iteration limit before its tolerance."""
+
+
+def _fitted(lr: LogisticRegression, design: DataFrame) -> LogisticRegressionModel:
+    model = lr.fit(design)
+    if model.summary.totalIterations >= lr.getMaxIter():
+        raise NotConverged(f"no convergence within {lr.getMaxIter()} iterations at tolerance {lr.getTol()}")
+    return model
+
+
+def fit_weighted(train: DataFrame, tol: float = 1e-6, max_iter: int = 10_000) -> PipelineModel:
     """Class-weighted L1 logistic regression on the training split, saved with its encoder.
 
-    Each optimiser iteration is one pass over the collapsed rows.  On the
-    sample extracts 100 iterations already bring the objective within 0.1% of
-    the value reached at full convergence (370 iterations at tolerance 1e-8),
-    so 150 leaves a wide margin under the 1% the fit is held to.
+    Each optimiser iteration is one pass over the collapsed rows.  The
+    tolerance ends the fit; reaching ``max_iter`` first raises ``NotConverged``.
     """
     encoder = fit_encoder(train)
     collapsed = collapse(balanced_weights(train), "weight").cache()
     total = collapsed.agg(F.sum("weight")).first()[0]
     design = encoder.transform(collapsed.withColumn(LABEL, F.col(LABEL).cast("double")))
-    lr = _logistic(total, tol, max_iter).fit(design)
+    lr = _fitted(_logistic(total, tol, max_iter), design)
     collapsed.unpersist()
     return PipelineModel(stages=[*encoder.stages, lr])
 
 
 def fit_on_vectors(
-    encoder: PipelineModel, rows: DataFrame, tol: float = 1e-6, max_iter: int = 1000
+    encoder: PipelineModel, rows: DataFrame, tol: float = 1e-6, max_iter: int = 10_000
 ) -> PipelineModel:
     """Unweighted L1 fit on design rows given as ``x`` arrays (e.g. after resampling), with the encoder attached."""
     design = rows.select(
@@ -147,7 +156,7 @@ def fit_on_vectors(
         F.lit(1.0).alias("weight"),
     ).cache()
     total = float(design.count())
-    lr = _logistic(total, tol, max_iter).fit(design)
+    lr = _fitted(_logistic(total, tol, max_iter), design)
     design.unpersist()
     return PipelineModel(stages=[*encoder.stages, lr])
 

@@ -75,8 +75,8 @@ def information_value(df: DataFrame, bin_col: str, label: str = "slot_noshow") -
         F.sum(F.col(label)).cast("long").alias("pos"),
     ).withColumn("neg", F.col("count") - F.col("pos"))
     everything = Window.partitionBy()
-    p_share = F.col("pos") / F.sum("pos").over(everything)
-    n_share = F.col("neg") / F.sum("neg").over(everything)
+    p_share = F.try_divide("pos", F.sum("pos").over(everything))
+    n_share = F.try_divide("neg", F.sum("neg").over(everything))
     woe = F.when((F.col("pos") > 0) & (F.col("neg") > 0), F.log(p_share / n_share))
     with_woe = bins.select(
         bin_col, "count", "pos", "neg",
@@ -96,7 +96,7 @@ def _chi_square_p(stat: float) -> float:
 
 
 def supervised_cuts(
-    df: DataFrame, x: str, label: str, min_share: float = 0.05, alpha: float = 0.05, max_depth: int = 8
+    df: DataFrame, x: str, label: str, min_share: float = 0.05, alpha: float = 0.05
 ) -> list[int]:
     """Cut points of ``x`` from recursive, significance-tested binary splits.
 
@@ -106,7 +106,7 @@ def supervised_cuts(
     maximises the 2x2 chi-square statistic of ``x <= cut`` against the label,
     among cuts that leave at least ``min_share`` of all rows on both sides.  A
     split is kept when its p-value, Bonferroni-adjusted by the number of
-    candidate cuts in the bin, is below ``alpha``.  Bins are right-closed:
+    candidate cuts in the bin, is below ``alpha``; splitting ends when no bin has one.  Bins are right-closed:
     a cut ``c`` puts ``x <= c`` on the left.
     """
     hist = (
@@ -121,7 +121,7 @@ def supervised_cuts(
         return []
     min_rows = min_share * total
     cuts: list[int] = []
-    for _ in range(max_depth):
+    while True:
         edges = sorted(cuts)
         binned = hist.withColumn("bin", _bin_index(F.col("x"), edges))
         w = Window.partitionBy("bin").orderBy("x")

@@ -89,5 +89,10 @@ def replace_date_range(
     kept = old.where(F.col("year").isin(years) & outside).select(*new.columns)
     staging = work_path(spark, "staging")
     write_table(new.unionByName(kept), staging, ["year"])
-    write_table(spark.read.parquet(staging), path, ["year"])
+    staged = spark.read.parquet(staging)
+    present = {row.year for row in old.select("year").distinct().collect()} & set(years)
+    write_table(staged, path, ["year"])
+    # Dynamic overwrite leaves years without rows alone, so those become empty tables.
+    for year in present - {row.year for row in staged.select("year").distinct().collect()}:
+        write_table(staged.drop("year").limit(0), f"{path}/year={year}")
     return read_by_year(spark, path)

@@ -71,7 +71,7 @@ def test_weighted_fit_reaches_the_l1_minimum_and_round_trips(spark, scratch):
 
 def test_unseen_level_fails_unless_allowed(spark):
     pdf = made_up_training_rows(300)
-    model = MD.fit_weighted(spark.createDataFrame(pdf), max_iter=50)
+    model = MD.fit_weighted(spark.createDataFrame(pdf))
     odd = pdf.head(3).copy()
     odd.loc[0, "race"] = "z"
     rows = spark.createDataFrame(odd)
