@@ -175,7 +175,7 @@ def search(index: Index, half: np.ndarray, term: np.ndarray, joined: np.ndarray,
         row, place = run_lengths(index.blocks[term_open[part]])
         place += index.block_from[term_open[part]][row]
         cell = (half_open[part][row] - low) * blocks + index.block[place]
-        reach = np.bincount(cell, index.block_bound[place], (high + 1 - low) * blocks).reshape(-1, blocks)
+        reach = np.bincount(cell, index.block_bound[place], (high + 1 - low) * blocks).astype(float).reshape(-1, blocks)
         reach[: min(halves, high + 1) - low] += closed[low : high + 1, None]
         reach = reach[:-1] + reach[1:] * joined[low:high, None]
         query, block = np.nonzero(reach >= threshold - 1e-9)

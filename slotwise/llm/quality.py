@@ -22,7 +22,7 @@ from slotwise.llm.words import Words, grams, mix, run_lengths, slices, spell, sp
 BUCKETS = 1 << 17
 VECTOR = 8
 LETTERS = (3, 4)
-EPOCHS, BATCH, RATE = 8, 16, 25.0
+STEPS, BATCH, RATE = 1000, 16, 25.0
 
 
 def score_quality(documents: DataFrame, model: np.ndarray, column: str = "quality") -> DataFrame:
@@ -100,12 +100,11 @@ def train(texts: pa.ChunkedArray, labels: np.ndarray, seed: int = 0) -> np.ndarr
         return bucket, (np.bincount(place, weight) / max(weight.sum(), 1)).astype(np.float32)
 
     known = [features(text) for text in range(len(texts))]
-    steps = EPOCHS * -(-len(texts) // BATCH)
     step = 0
-    for _ in range(EPOCHS):
+    while step < STEPS and len(texts):
         order = random.permutation(len(texts))
         for begin in range(0, len(texts), BATCH):
-            rate = RATE * (1 - step / steps)
+            rate = RATE * max(0, 1 - step / STEPS)
             step += 1
             chosen = order[begin : begin + BATCH]
             average = np.stack([known[i][1] @ vectors[known[i][0]] for i in chosen])
