@@ -27,7 +27,7 @@ from slotwise.sources.sinks import work_path
 
 #: A pair of similarity 0.8 shares no band in 1 of 20,000 cases, one of 0.9 in 1 of 10^9.
 BANDS, ROWS = 25, 5
-#: Buckets of at most so many texts are compared pair by pair; larger ones are first split further.
+#: Buckets of at most so many texts are compared pair by pair; larger ones are split by what their texts share beyond the hub.
 SMALL_BUCKET = 32
 #: Pairs that agree in less than this share of all coordinates are not compared; 1 pair of 70,000 with similarity 0.8 does.
 LEAST_AGREEMENT = 0.65
@@ -78,7 +78,7 @@ def text_classes(documents: DataFrame, similarity: float, words: int) -> DataFra
     texts = spark.read.parquet(path)
 
     # Every text is a class of its own at first.
-    buckets = _mixed(texts.select("copy", "runs", F.posexplode("bands").alias("last", "bucket"), F.col("copy").alias("label"))).checkpoint()
+    buckets = _mixed(texts.select("copy", "runs", F.explode("bands").alias("bucket"), F.col("copy").alias("label")))
     wanted = source.join(buckets.select("copy").distinct(), "copy", "left_semi")
     path = work_path(spark, "candidates")
     wanted.groupBy("copy").agg(F.first("text").alias("text")).write.parquet(path)
@@ -87,24 +87,24 @@ def text_classes(documents: DataFrame, similarity: float, words: int) -> DataFra
     def similar(pairs: DataFrame) -> DataFrame:
         return _similar_pairs(_agreeing_pairs(pairs, texts), candidates, similarity, words)
 
-    links = None
+    links, family = None, F.xxhash64("hub.copy")
     while True:
         # Comparing with one text of each bucket joins most of a large class; the rest need only look at other classes.
-        hubs = buckets.filter("label != hub.label").filter(_close("runs", "hub.runs", similarity)).select(F.col("hub.copy").alias("a"), F.col("copy").alias("b"))
-        links = _joined(links, similar(hubs))
-        labels = components(links)
-        own = labels.select(F.col("node").alias("copy"), F.col("label").alias("now"))
-        buckets = buckets.drop("members", "hub").join(own, "copy", "left").withColumn("label", F.coalesce("now", "copy"))
-        buckets = _mixed(buckets.select("copy", "runs", "last", "bucket", "label")).checkpoint()
-        small = buckets.filter(F.col("members") <= SMALL_BUCKET).select("copy", "runs", "bucket", "label")
+        links = _joined(links, similar(_pairs_with(buckets, "hub", similarity)))
+        own = components(links).select(F.col("node").alias("copy"), F.col("label").alias("now"))
+        buckets = buckets.select("copy", "runs", "bucket", "label").join(own, "copy", "left")
+        buckets = _mixed(buckets.select("copy", "runs", "bucket", F.coalesce("now", "copy").alias("label")))
+        small, large = buckets.filter(F.col("members") <= SMALL_BUCKET), buckets.filter(F.col("members") > SMALL_BUCKET)
+        small = small.select("copy", "runs", "bucket", "label")
         pairs = small.alias("x").join(small.alias("y"), "bucket").filter("x.copy < y.copy and x.label != y.label").filter(_close("x.runs", "y.runs", similarity))
-        links = _joined(links, similar(pairs.select(F.col("x.copy").alias("a"), F.col("y.copy").alias("b"))))
-        large = buckets.filter(F.col("members") > SMALL_BUCKET).select("copy", "runs", "last", "bucket", "label")
+        pairs = pairs.select(F.col("x.copy").alias("a"), F.col("y.copy").alias("b"))
+        links = _joined(links, similar(pairs.union(_pairs_with(large, "hub", similarity)).union(_pairs_with(large, "other", similarity))))
         if large.isEmpty():
             break
-        # Similar texts agree in several bands: split the bucket by each band after those that it has in common.
-        finer = large.join(texts.select("copy", F.posexplode("bands").alias("next", "band")), "copy").filter("next > last")
-        buckets = _mixed(finer.select("copy", "runs", F.col("next").alias("last"), F.xxhash64("bucket", "band").alias("bucket"), "label")).checkpoint()
+        # A text that is closer to another than to the hub shares a coordinate with it that the hub lacks.
+        apart = large.select("copy", "runs", "label", F.col("hub.copy").alias("hub"), family.alias("family")).distinct()
+        buckets = _mixed(_buckets_without_hub(apart, texts))
+        family = F.col("bucket")  # from now on a bucket's parts are smaller than the bucket, as they lack its hub
     labels = components(links)
 
     joined = texts.select("copy", "doc_id").join(labels.withColumnRenamed("node", "copy"), "copy", "left")
@@ -115,16 +115,45 @@ def text_classes(documents: DataFrame, similarity: float, words: int) -> DataFra
 
 
 def _mixed(buckets: DataFrame) -> DataFrame:
-    """The buckets (copy, runs, last, bucket, label) with texts of more than one class, with their size as members and a text as hub.
+    """The buckets (copy, runs, bucket, label) with texts of more than one class, with their size as members and two texts as hub and other.
 
     The hub is the bucket's text that meets the most other texts in all its buckets. In a large group of
     copies of one text, each changed elsewhere, that is the original, to which all others are closest.
+    The other text is any one, chosen by a hash.
     """
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min("label").alias("low"), F.max("label").alias("high"))
     buckets = buckets.join(sizes.filter("low != high").drop("low", "high"), "bucket").checkpoint()
     met = buckets.groupBy("copy").agg(F.sum("members").alias("met"))
-    hubs = buckets.join(met, "copy").groupBy("bucket").agg(F.max(F.struct("met", "copy", "label", "runs")).alias("hub"))
-    return buckets.join(hubs, "bucket")
+    text = F.struct("copy", "label", "runs")
+    chosen = buckets.join(met, "copy").groupBy("bucket").agg(F.max_by(text, F.struct("met", "copy")).alias("hub"), F.min_by(text, F.xxhash64("bucket", "copy")).alias("other"))
+    return buckets.join(chosen, "bucket").checkpoint()
+
+
+def _pairs_with(buckets: DataFrame, chosen: str, similarity: float) -> DataFrame:
+    """(a, b): each bucket's chosen text with every text of another class that is about as long."""
+    pairs = buckets.filter(F.col("label") != F.col(f"{chosen}.label")).filter(_close("runs", f"{chosen}.runs", similarity))
+    return pairs.select(F.least(f"{chosen}.copy", "copy").alias("a"), F.greatest(f"{chosen}.copy", "copy").alias("b"))
+
+
+def _buckets_without_hub(apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """(copy, runs, label, bucket): texts of a family that share a coordinate in which they differ from their hub."""
+    own, hubs = texts.select("copy", "print"), texts.select(F.col("copy").alias("hub"), F.col("print").alias("print_hub"))
+    return apart.join(own, "copy").join(hubs, "hub").mapInArrow(_differing, "copy binary, runs long, label binary, bucket long")
+
+
+def _differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        own, hub = _prints(batch.column("print")), _prints(batch.column("print_hub"))
+        row, coordinate = np.nonzero(own != hub)
+        family = batch.column("family").to_numpy().view(np.uint64)[row]
+        bucket = mix(family + mix(coordinate.astype(np.uint64) << np.uint64(16) | own[row, coordinate]))
+        taken = [batch.column(name).take(pa.array(row)) for name in ("copy", "runs", "label")]
+        yield pa.RecordBatch.from_arrays([*taken, pa.array(bucket.view(np.int64))], ["copy", "runs", "label", "bucket"])
+
+
+def _prints(column: pa.Array) -> np.ndarray:
+    """Two bytes of each coordinate, a row for each text."""
+    return text_bytes(column)[1].view(np.uint16).reshape(-1, BANDS * ROWS)
 
 
 def _joined(links: DataFrame | None, more: DataFrame) -> DataFrame:
@@ -137,14 +166,14 @@ def _close(left: str, right: str, similarity: float) -> Column:
 
 
 def _agreeing_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b), each once, whose signatures leave room for the similarity, by a byte of each coordinate."""
+    """The pairs (a, b), each once, whose signatures leave room for the similarity, by two bytes of each coordinate."""
     first, second = (texts.select(F.col("copy").alias(side), F.col("print").alias(f"print_{side}")) for side in "ab")
     return pairs.distinct().join(first, "a").join(second, "b").mapInArrow(_keep_agreeing, "a binary, b binary")
 
 
 def _keep_agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        left, right = (text_bytes(batch.column(f"print_{side}"))[1].reshape(-1, BANDS * ROWS) for side in "ab")
+        left, right = (_prints(batch.column(f"print_{side}")) for side in "ab")
         yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(axis=1) >= LEAST_AGREEMENT))
 
 
@@ -195,7 +224,7 @@ def _band_keys(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
         ends = np.r_[0, np.cumsum(np.where(filled, BANDS, 0))].astype(np.int32)
         bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].reshape(-1).view(np.int64)))
         runs = pa.array(np.bincount(text, minlength=batch.num_rows))
-        prints = pa.array([row.tobytes() for row in darts.astype(np.uint8)], pa.binary())
+        prints = pa.array([row.tobytes() for row in darts.astype(np.uint16)], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("copy"), runs, bands, prints], ["doc_id", "copy", "runs", "bands", "print"])
 
 
