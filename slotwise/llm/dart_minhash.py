@@ -136,9 +136,17 @@ def _pairs_with(buckets: DataFrame, chosen: str, similarity: float) -> DataFrame
 
 
 def _buckets_without_hub(apart: DataFrame, texts: DataFrame) -> DataFrame:
-    """(copy, runs, label, bucket): texts of a family that share a coordinate in which they differ from their hub."""
+    """(copy, runs, label, bucket): texts of a family that share a coordinate in which they differ from their hub.
+
+    What more than half of a large family has in common tells its texts apart no better than the hub does,
+    which then is the one that was changed there; such a coordinate makes no bucket.
+    """
+    apart = apart.join(apart.groupBy("family").agg(F.count("*").alias("family_texts")), "family")
     own, hubs = texts.select("copy", "print"), texts.select(F.col("copy").alias("hub"), F.col("print").alias("print_hub"))
-    return apart.join(own, "copy").join(hubs, "hub").mapInArrow(_differing, "copy binary, runs long, label binary, bucket long")
+    found = apart.join(own, "copy").join(hubs, "hub").mapInArrow(_differing, "copy binary, runs long, label binary, family_texts long, bucket long")
+    sizes = found.groupBy("bucket").agg(F.count("*").alias("members"), F.first("family_texts").alias("family_texts"))
+    usual = sizes.filter((F.col("members") > SMALL_BUCKET) & (2 * F.col("members") > F.col("family_texts"))).select("bucket")
+    return found.join(usual, "bucket", "left_anti").select("copy", "runs", "label", "bucket")
 
 
 def _differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,8 +155,8 @@ def _differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, coordinate = np.nonzero(own != hub)
         family = batch.column("family").to_numpy().view(np.uint64)[row]
         bucket = mix(family + mix(coordinate.astype(np.uint64) << np.uint64(16) | own[row, coordinate]))
-        taken = [batch.column(name).take(pa.array(row)) for name in ("copy", "runs", "label")]
-        yield pa.RecordBatch.from_arrays([*taken, pa.array(bucket.view(np.int64))], ["copy", "runs", "label", "bucket"])
+        taken = [batch.column(name).take(pa.array(row)) for name in ("copy", "runs", "label", "family_texts")]
+        yield pa.RecordBatch.from_arrays([*taken, pa.array(bucket.view(np.int64))], ["copy", "runs", "label", "family_texts", "bucket"])
 
 
 def _prints(column: pa.Array) -> np.ndarray:

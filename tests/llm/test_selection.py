@@ -96,3 +96,25 @@ def test_near_duplicate_classes(spark, words, odd_rows):
     assert all(classes[i] == i for i in (30, 1, 2, 4, 5, 6, 7, None))
     kept = [r.doc_id for r in dart_minhash.drop_near_duplicates(documents).collect()]
     assert Counter(kept) == Counter([10, 30, 1, 2, 4, 5, 6, 7, None])
+
+
+def test_large_groups_of_changed_copies_match_all_pairs(spark, words):
+    # Made-up copies of a text that is not itself there, changed so much that only some are linked, and copies of one of them.
+    random = np.random.default_rng(5)
+
+    def changed(text, share):
+        return [f"x{random.integers(1 << 40)}" if random.random() < share else word for word in text]
+
+    base = words(400).split()
+    texts = [changed(base, share) for share in np.linspace(0.002, 0.06, 90)]
+    texts += [changed(texts[80], 0.005) for _ in range(40)]
+    texts = [" ".join(text) for text in texts]
+    left, right = np.triu_indices(len(texts), 1)
+    similar = dart_minhash.weighted_jaccard(pa.array([texts[i] for i in left]), pa.array([texts[i] for i in right]), 5) >= 0.8
+    lowest = np.arange(len(texts))
+    for _ in texts:
+        for a, b in zip(left[similar], right[similar]):
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in dart_minhash.near_duplicate_classes(documents).collect()}
+    assert len(set(lowest.tolist())) > 10 and found == dict(enumerate(lowest.tolist()))
