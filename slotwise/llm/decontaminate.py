@@ -5,6 +5,7 @@ the largest weight of each of their words. Every passage of every document is a
 block-max WAND, the common words that cannot reach the threshold together open no posting list,
 and only blocks whose largest weights can reach it are scored. What the search retrieves is
 then verified: the document must repeat the item's question and its answer, run of words by run.
+Letter case and the signs around words make no difference.
 
 Scores are divided by the entry's score for its own text, so 1 means that the passage has all of
 its words, whatever its length.
@@ -19,10 +20,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.words import run_lengths, slices, split_words, window_hashes
+from slotwise.llm.words import Words, run_lengths, slices, split_words, window_hashes
 
 #: Passages have 2 * HALF words and overlap by HALF, so each run of HALF words lies whole in one of them.
 HALF = 64
@@ -56,6 +58,7 @@ class Index:
     item_ids: list
     question: list[np.ndarray]  # by item: hashes of its runs of RUN words
     answer: list[np.ndarray]
+    ending: list[np.ndarray]  # runs that end in the answer, with the question's last words before it
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = 0.6, question: float = 0.7, answer: float = 0.5) -> DataFrame:
@@ -64,7 +67,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = 0.6, q
     items has item_id and text. The answer is the text's last sentence and the question what comes
     before it; an item of one sentence is all question. threshold is the share of the item's BM25
     score that a passage must reach; question and answer are the shares of their runs of three words
-    that the document must repeat. Null and empty texts match nothing.
+    that the document must repeat. The answer's runs are taken alone or with the question's last words before it,
+    whichever share is larger, so that an answer of few words isn't one run, all or nothing. Null and empty texts match nothing.
     """
     result = None
     for index in _indexes(items):
@@ -100,11 +104,21 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (text[: ends[-1]], text[ends[-1] :]) if ends else (text, "")
 
 
+def plain_words(texts: pa.Array) -> Words:
+    """Words of all texts in lower case. Signs end a word, and are words only where they stand alone between spaces."""
+    try:
+        texts = pc.utf8_lower(texts)
+    except pa.ArrowInvalid:  # some bytes are not UTF-8
+        texts = pc.utf8_lower(pa.array([t and t.decode(errors="replace") for t in texts.cast(pa.binary()).to_pylist()], pa.string()))
+    texts = pc.replace_substring_regex(texts, r"([\pL\pN\pM])[\pP\pS]+", r"\1 ")
+    return split_words(pc.replace_substring_regex(texts, r"[\pP\pS]+([\pL\pN\pM])", r" \1"), lower=False)
+
+
 def build_index(item_ids: list, texts: list[str]) -> Index:
     # Items of like length weigh their words alike, which keeps the bounds of a block close.
     order = sorted(range(len(texts)), key=lambda i: (len(texts[i]), texts[i]))
     item_ids, texts = [item_ids[i] for i in order], [texts[i] for i in order]
-    words = split_words(pa.array(texts, pa.string()))
+    words = plain_words(pa.array(texts, pa.string()))
     hashes, counts = words.hashes(), np.diff(words.bounds)
     terms, term = np.unique(hashes, return_inverse=True)
     item, piece = run_lengths(-(-counts // HALF))  # entries
@@ -130,14 +144,20 @@ def build_index(item_ids: list, texts: list[str]) -> Index:
     block_bound = np.maximum.reduceat(weight, heads) if len(heads) else weight
     block_from = np.searchsorted(keys, np.arange(len(terms) + 1) * entries)
     bound = np.maximum.reduceat(block_bound, block_from[:-1]) if len(terms) else block_bound
-    halves = [question_and_answer(text) for text in texts]
-    runs = [[_runs(half) for half in side] for side in zip(*halves)] or [[], []]
+    runs = [list(side) for side in zip(*map(_item_runs, texts))] or [[], [], []]
     return Index(terms, table, crowded, bound, known > COMMON * entries, posting, weight, block_from[:-1], np.diff(block_from), keys % entries, block_bound, item, item_ids, *runs)
 
 
-def _runs(text: str) -> np.ndarray:
-    words = split_words(pa.array([text]))
-    return np.unique(window_hashes(words, words.hashes(), RUN)[0])
+def _item_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of the question, of the answer, and of the answer with the RUN - 1 words before it."""
+    question, answer = (plain_words(pa.array([half])).hashes() for half in question_and_answer(text))
+    ending = np.concatenate([question[1 - RUN :], answer]) if len(answer) else answer
+    return _runs(question), _runs(answer), _runs(ending)
+
+
+def _runs(hashes: np.ndarray) -> np.ndarray:
+    none = np.zeros(0, np.int64)
+    return np.unique(window_hashes(Words(none, none, none, np.array([0, len(hashes)])), hashes, RUN)[0])
 
 
 def find_terms(index: Index, hashes: np.ndarray) -> np.ndarray:
@@ -200,7 +220,7 @@ def search(index: Index, half: np.ndarray, term: np.ndarray, joined: np.ndarray,
 def leaks(texts: pa.Array, index: Index, limits: tuple[float, float, float]) -> list[tuple]:
     """(text, item, score, question overlap, answer overlap) by position, for each verified match, in order."""
     threshold, question, answer = limits
-    words = split_words(texts)
+    words = plain_words(texts)
     hashes, counts = words.hashes(), np.diff(words.bounds)
     if not len(index.terms) or not len(hashes):
         return []
@@ -222,7 +242,8 @@ def leaks(texts: pa.Array, index: Index, limits: tuple[float, float, float]) ->
             picked = hashes[words.bounds[row] : words.bounds[row + 1]]
             # Also shorter runs: a question or answer below RUN words is one run of all its words.
             runs, last = np.concatenate([window_hashes(own, picked, n)[0] for n in range(1, RUN + 1)]), row
-        shares = [np.isin(part, runs).mean() if len(part) else 1.0 for part in (index.question[item], index.answer[item])]
+        shares = [np.isin(part, runs).mean() if len(part) else 1.0 for part in (index.question[item], index.answer[item], index.ending[item])]
+        shares = [shares[0], max(shares[1:])]
         if shares[0] >= question and shares[1] >= answer:
             found.append((row, item, value, *map(float, shares)))
     return found

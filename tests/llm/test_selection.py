@@ -73,6 +73,19 @@ def test_leaks_are_found_in_long_texts_and_clean_ones_stay(spark, words, odd_doc
     assert decontaminate.drop_leaks(odd_documents, items).count() == 8 and decontaminate.find_leaks(no_documents, items).count() == 0
 
 
+def test_short_answers_are_found_whatever_surrounds_them(spark, words):
+    # Made-up items and noise: signs or a word right after the answer, and upper-case letters with accents.
+    question = f"{words(20)} été où. "
+    items = spark.createDataFrame([(1, question + "Ouai et éè.")], "item_id long, text string")
+    copies = [question + "Ouai et éè.$$$ rehe***", question + "Ouai et éè.Next", (question + "Ouai et éè.").upper(), question + "Ouai et éèx", f"«{question}» — “Ouai et éè”…"]
+    texts = [f"{words(70)} {copy} {words(70)}" for copy in copies] + [f"{question} Another one entirely."]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in decontaminate.find_leaks(documents, items).collect()} == set(range(5))
+    assert [r.doc_id for r in decontaminate.drop_leaks(documents, items).collect()] == [5]
+    broken = documents.select("doc_id", F.expr("cast(concat(cast(text as binary), X'FF') as string)").alias("text"))
+    assert decontaminate.find_leaks(broken, items).count() == 5
+
+
 def test_signatures_agree_as_often_as_texts_are_similar(words):
     base = words(600).split()
     changed = [w if i % 40 else "new" for i, w in enumerate(base)]
