@@ -8,11 +8,13 @@ equal to their weighted Jaccard similarity, and a text needs only about as many
 elements and coordinates, not one hash for each pair of them.
 
 Coordinates are joined in bands. Texts that share a band are compared by their true similarity,
-and the links that pass form the classes.
+and the links that pass form the classes. Where many texts share a band, all that are not yet in one class are
+compared with all others at once, as products of matrices that tell which text has which run.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,13 +24,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.graph import components
-from slotwise.llm.words import mix, slices, split_words, text_bytes, window_hashes
+from slotwise.llm.words import mix, run_lengths, slices, split_words, text_bytes, window_hashes
 from slotwise.sources.sinks import work_path
 
 #: A pair of similarity 0.8 shares no band in 1 of 20,000 cases, one of 0.9 in 1 of 10^9.
 BANDS, ROWS = 25, 5
-#: Buckets of at most so many texts are compared pair by pair; larger ones are split by what their texts share beyond the hub.
+#: Buckets of at most so many texts are compared pair by pair; those of larger ones by matrices.
 SMALL_BUCKET = 32
+#: A matrix has texts with about so many runs of words on each side, and each text counts as TEXT_RUNS more.
+SIDE_RUNS, TEXT_RUNS = 500_000, 500
+#: So many runs of words are columns at once; runs with at most RARE_PAIRS pairs of texts are counted pair by pair.
+COLUMNS, RARE_PAIRS = 4096, 64
 #: Pairs that agree in less than this share of all coordinates are not compared; 1 pair of 70,000 with similarity 0.8 does.
 LEAST_AGREEMENT = 0.65
 
@@ -87,24 +93,17 @@ def text_classes(documents: DataFrame, similarity: float, words: int) -> DataFra
     def similar(pairs: DataFrame) -> DataFrame:
         return _similar_pairs(_agreeing_pairs(pairs, texts), candidates, similarity, words)
 
-    links, family = None, F.xxhash64("hub.copy")
-    while True:
-        # Comparing with one text of each bucket joins most of a large class; the rest need only look at other classes.
-        links = _joined(links, similar(_pairs_with(buckets, "hub", similarity)))
-        own = components(links).select(F.col("node").alias("copy"), F.col("label").alias("now"))
-        buckets = buckets.select("copy", "runs", "bucket", "label").join(own, "copy", "left")
-        buckets = _mixed(buckets.select("copy", "runs", "bucket", F.coalesce("now", "copy").alias("label")))
-        small, large = buckets.filter(F.col("members") <= SMALL_BUCKET), buckets.filter(F.col("members") > SMALL_BUCKET)
-        small = small.select("copy", "runs", "bucket", "label")
-        pairs = small.alias("x").join(small.alias("y"), "bucket").filter("x.copy < y.copy and x.label != y.label").filter(_close("x.runs", "y.runs", similarity))
-        pairs = pairs.select(F.col("x.copy").alias("a"), F.col("y.copy").alias("b"))
-        links = _joined(links, similar(pairs.union(_pairs_with(large, "hub", similarity)).union(_pairs_with(large, "other", similarity))))
-        if large.isEmpty():
-            break
-        # A text that is closer to another than to the hub shares a coordinate with it that the hub lacks.
-        apart = large.select("copy", "runs", "label", F.col("hub.copy").alias("hub"), family.alias("family")).distinct()
-        buckets = _mixed(_buckets_without_hub(apart, texts))
-        family = F.col("bucket")  # from now on a bucket's parts are smaller than the bucket, as they lack its hub
+    # Comparing with one text of each bucket joins most of a large class; the rest need only look at other classes.
+    links = similar(_pairs_with_hub(buckets, similarity)).checkpoint()
+    own = components(links).select(F.col("node").alias("copy"), F.col("label").alias("now"))
+    buckets = buckets.select("copy", "runs", "bucket", "label").join(own, "copy", "left")
+    buckets = _mixed(buckets.select("copy", "runs", "bucket", F.coalesce("now", "copy").alias("label")))
+    small, large = buckets.filter(F.col("members") <= SMALL_BUCKET), buckets.filter(F.col("members") > SMALL_BUCKET)
+    small = small.select("copy", "runs", "bucket", "label")
+    pairs = small.alias("x").join(small.alias("y"), "bucket").filter("x.copy < y.copy and x.label != y.label").filter(_close("x.runs", "y.runs", similarity))
+    links = links.union(similar(pairs.select(F.col("x.copy").alias("a"), F.col("y.copy").alias("b"))))
+    if not large.isEmpty():
+        links = links.union(_family_links(large, candidates, similarity, words))
     labels = components(links)
 
     joined = texts.select("copy", "doc_id").join(labels.withColumnRenamed("node", "copy"), "copy", "left")
@@ -115,48 +114,116 @@ def text_classes(documents: DataFrame, similarity: float, words: int) -> DataFra
 
 
 def _mixed(buckets: DataFrame) -> DataFrame:
-    """The buckets (copy, runs, bucket, label) with texts of more than one class, with their size as members and two texts as hub and other.
+    """The buckets (copy, runs, bucket, label) with texts of more than one class, with their size as members and one text as hub.
 
     The hub is the bucket's text that meets the most other texts in all its buckets. In a large group of
     copies of one text, each changed elsewhere, that is the original, to which all others are closest.
-    The other text is any one, chosen by a hash.
     """
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min("label").alias("low"), F.max("label").alias("high"))
     buckets = buckets.join(sizes.filter("low != high").drop("low", "high"), "bucket").checkpoint()
     met = buckets.groupBy("copy").agg(F.sum("members").alias("met"))
     text = F.struct("copy", "label", "runs")
-    chosen = buckets.join(met, "copy").groupBy("bucket").agg(F.max_by(text, F.struct("met", "copy")).alias("hub"), F.min_by(text, F.xxhash64("bucket", "copy")).alias("other"))
+    chosen = buckets.join(met, "copy").groupBy("bucket").agg(F.max_by(text, F.struct("met", "copy")).alias("hub"))
     return buckets.join(chosen, "bucket").checkpoint()
 
 
-def _pairs_with(buckets: DataFrame, chosen: str, similarity: float) -> DataFrame:
-    """(a, b): each bucket's chosen text with every text of another class that is about as long."""
-    pairs = buckets.filter(F.col("label") != F.col(f"{chosen}.label")).filter(_close("runs", f"{chosen}.runs", similarity))
-    return pairs.select(F.least(f"{chosen}.copy", "copy").alias("a"), F.greatest(f"{chosen}.copy", "copy").alias("b"))
+def _pairs_with_hub(buckets: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): each bucket's hub with every text of another class that is about as long."""
+    pairs = buckets.filter("label != hub.label").filter(_close("runs", "hub.runs", similarity))
+    return pairs.select(F.least("hub.copy", "copy").alias("a"), F.greatest("hub.copy", "copy").alias("b"))
 
 
-def _buckets_without_hub(apart: DataFrame, texts: DataFrame) -> DataFrame:
-    """(copy, runs, label, bucket): texts of a family that share a coordinate in which they differ from their hub.
+def _family_links(buckets: DataFrame, texts: DataFrame, similarity: float, words: int) -> DataFrame:
+    """Links (a, b) that join all classes with similar texts, among texts that buckets connect to a family.
 
-    What more than half of a large family has in common tells its texts apart no better than the hub does,
-    which then is the one that was changed there; such a coordinate makes no bucket.
+    Texts outside a family's largest class, the open ones, are compared with all of the family. Lengths fall in
+    levels so wide that similar texts are at most one level apart.
     """
-    apart = apart.join(apart.groupBy("family").agg(F.count("*").alias("family_texts")), "family")
-    own, hubs = texts.select("copy", "print"), texts.select(F.col("copy").alias("hub"), F.col("print").alias("print_hub"))
-    found = apart.join(own, "copy").join(hubs, "hub").mapInArrow(_differing, "copy binary, runs long, label binary, family_texts long, bucket long")
-    sizes = found.groupBy("bucket").agg(F.count("*").alias("members"), F.first("family_texts").alias("family_texts"))
-    usual = sizes.filter((F.col("members") > SMALL_BUCKET) & (2 * F.col("members") > F.col("family_texts"))).select("bucket")
-    return found.join(usual, "bucket", "left_anti").select("copy", "runs", "label", "bucket")
-
-
-def _differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        own, hub = _prints(batch.column("print")), _prints(batch.column("print_hub"))
-        row, coordinate = np.nonzero(own != hub)
-        family = batch.column("family").to_numpy().view(np.uint64)[row]
-        bucket = mix(family + mix(coordinate.astype(np.uint64) << np.uint64(16) | own[row, coordinate]))
-        taken = [batch.column(name).take(pa.array(row)) for name in ("copy", "runs", "label", "family_texts")]
-        yield pa.RecordBatch.from_arrays([*taken, pa.array(bucket.view(np.int64))], ["copy", "runs", "label", "family_texts", "bucket"])
+    family = components(buckets.select(F.col("hub.copy").alias("a"), F.col("copy").alias("b"))).select(F.col("node").alias("copy"), F.col("label").alias("family"))
+    level = F.floor(F.log("runs") / (0.001 - math.log(similarity)))
+    members = buckets.select("copy", "label", "runs", level.alias("level")).distinct().join(family, "copy")
+    largest = members.groupBy("family", "label").agg(F.count("*").alias("n")).groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
+    members = members.join(largest, "family").checkpoint()
+    sides = {
+        "open": members.filter("label != largest"),
+        "all": members.withColumn("level", F.explode(F.array(*(F.col("level") + k for k in (-1, 0, 1))))),
+    }
+    parts = None
+    for name, side in sides.items():
+        size = side.groupBy("family", "level").agg(F.ceil(F.sum(F.col("runs") + TEXT_RUNS) / SIDE_RUNS).alias(f"{name}_parts"))
+        parts = parts.join(size, ["family", "level"]) if parts else size
+    tiles = None
+    for name, other in (("open", "all"), ("all", "open")):
+        own = F.pmod(F.xxhash64("copy"), F.col(f"{name}_parts")).alias(f"{name}_part")
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1)).alias(f"{other}_part")
+        side = sides[name].join(parts, ["family", "level"]).select("copy", "label", "family", "level", F.lit(name == "open").alias("open"), own, every)
+        tiles = tiles.unionByName(side) if tiles else side
+    groups = tiles.join(texts, "copy").groupBy("family", "level", "open_part", "all_part")
+    return groups.applyInArrow(lambda tile: _similar_in_tile(tile, similarity, words), "a binary, b binary")
+
+
+def _similar_in_tile(tile: pa.Table, similarity: float, words: int) -> pa.Table:
+    """Enough links between open and other texts to join all classes that have similar ones."""
+    is_open = tile.column("open").to_numpy()
+    rows, columns = np.flatnonzero(is_open), np.flatnonzero(~is_open)
+    texts, copies = tile.column("text"), tile.column("copy")
+    label = np.unique(np.array(tile.column("label").to_pylist(), object), return_inverse=True)[1]
+    similar = all_similarities(texts.take(pa.array(rows)), texts.take(pa.array(columns)), words) >= similarity
+    left, right = [], []
+    for row, found in zip(rows, similar):
+        found = columns[found]
+        found = found[label[found] != label[row]]
+        joined, first = np.unique(label[found], return_index=True)
+        left += [row] * len(first)
+        right += found[first].tolist()
+        if len(joined):
+            label[np.isin(label, joined)] = label[row]
+    ends = (pa.array(side, pa.int64()) for side in (left, right))
+    return pa.table([copies.take(end).cast(pa.binary()) for end in ends], ["a", "b"])
+
+
+def all_similarities(left: pa.ChunkedArray, right: pa.ChunkedArray, words: int) -> np.ndarray:
+    """The weighted Jaccard similarity of every left text (row) with every right one (column)."""
+    keys, owners = zip(*(_regions(texts, words) for texts in (left, right)))
+    sizes = [np.bincount(owner, minlength=len(texts)) for owner, texts in zip(owners, (left, right))]
+    shared = np.intersect1d(*keys)
+    entries, times = [], []
+    for key, owner in zip(keys, owners):
+        known = np.isin(key, shared)
+        run, owner = np.searchsorted(shared, key[known]), owner[known]
+        order = np.argsort(run, kind="stable")
+        entries.append((run[order], owner[order]))
+        times.append(np.bincount(run, minlength=len(shared)))
+    rare = times[0] * times[1] <= RARE_PAIRS
+
+    (run, row), (other, column) = entries
+    own = rare[other]
+    place, step = run_lengths(times[0][other[own]])
+    first = np.cumsum(times[0]) - times[0]
+    cell = row[first[other[own]][place] + step] * len(right) + column[own][place]
+    both = np.bincount(cell, minlength=len(left) * len(right)).reshape(len(left), len(right)).astype(np.float64)
+
+    number = np.where(rare, -1, np.cumsum(~rare) - 1)
+    for low in range(0, int((~rare).sum()), COLUMNS):
+        has = []
+        for (run, owner), texts in zip(entries, (left, right)):
+            at = number[run] - low
+            inside = (number[run] >= 0) & (at >= 0) & (at < COLUMNS)
+            has.append(np.zeros((len(texts), COLUMNS), np.float32))
+            has[-1][owner[inside], at[inside]] = 1
+        both += has[0] @ has[1].T
+    return both / np.maximum(sizes[0][:, None] + sizes[1] - both, 1)
+
+
+def _regions(texts: pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each unit of weight of each text's runs of words, and the text; the n-th unit of a run has the same hash in every text."""
+    split = split_words(texts)
+    run, text = window_hashes(split, split.hashes(), words)
+    order = np.lexsort((run, text))
+    run, text = run[order], text[order]
+    heads = np.r_[True, (run[1:] != run[:-1]) | (text[1:] != text[:-1])][: len(run)]
+    places = np.arange(len(run))
+    return mix(run + mix(places - np.maximum.accumulate(np.where(heads, places, 0)) + 1)), text
 
 
 def _prints(column: pa.Array) -> np.ndarray:
@@ -164,10 +231,6 @@ def _prints(column: pa.Array) -> np.ndarray:
     return text_bytes(column)[1].view(np.uint16).reshape(-1, BANDS * ROWS)
 
 
-def _joined(links: DataFrame | None, more: DataFrame) -> DataFrame:
-    return (links.union(more) if links else more).checkpoint()
-
-
 def _close(left: str, right: str, similarity: float) -> Column:
     """Whether two numbers of runs of words leave room for the similarity."""
     return F.least(left, right) >= similarity * F.greatest(left, right)

@@ -131,3 +131,30 @@ def test_large_groups_of_changed_copies_match_all_pairs(spark, words):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in dart_minhash.near_duplicate_classes(documents).collect()}
     assert len(set(lowest.tolist())) > 10 and found == dict(enumerate(lowest.tolist()))
+
+
+def test_all_similarities_match_single_pairs(words):
+    texts = [words(n) for n in (40, 41, 60)] + ["a b " * 30, "b a " * 25, "short one", ""]
+    texts += [texts[0] + " more", texts[3] + "end"]
+    found = dart_minhash.all_similarities(pa.chunked_array([texts]), pa.chunked_array([texts[::-1]]), 5)
+    for row, text in zip(found, texts):
+        assert np.array_equal(row, dart_minhash.weighted_jaccard(pa.array([text] * len(texts)), pa.array(texts[::-1]), 5))
+
+
+def test_families_with_few_links_match_all_pairs(spark, words, monkeypatch):
+    # Made-up families of copies whose changes leave most pairs just below the similarity and some just above it.
+    monkeypatch.setattr(dart_minhash, "SIDE_RUNS", 60_000)  # several matrices for each family
+    texts, lowest = [], []
+    left, right = np.triu_indices(150, 1)
+    for seed in range(4):
+        random, base = np.random.default_rng(seed), words(604).split()
+        family = [" ".join(f"x{random.integers(1 << 40)}" if random.random() < 0.0145 else word for word in base) for _ in range(150)]
+        similar = dart_minhash.weighted_jaccard(pa.array([family[i] for i in left]), pa.array([family[i] for i in right]), 5) >= 0.8
+        own = np.arange(150)
+        for a, b in zip(left[similar], right[similar]):
+            own[own == max(own[a], own[b])] = min(own[a], own[b])
+        lowest += (own + len(texts)).tolist()
+        texts += family
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in dart_minhash.near_duplicate_classes(documents).collect()}
+    assert len(set(lowest)) > 40 and found == dict(enumerate(lowest))
