@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 #: A rendered dialogue is cut between messages after about this many characters; nothing is left out.
 PART_CHARS = 100_000
+#: Messages are ordered and measured in ranges of so many turns, so no task gets a whole long conversation.
+TURNS = 256
 END = "<|end|>\n"
 
 
@@ -25,18 +27,22 @@ def rotate_perspectives(messages: DataFrame) -> DataFrame:
     message, and a null conv_id a conversation like any other. A conversation of system messages alone has no
     perspective. "<|" within a message or name becomes "< |", so only this job writes marks.
     """
+    turns = F.coalesce(F.floor(F.col("turn") / TURNS), F.lit(-(2**63)))  # a missing turn comes first
     said = messages.select(
-        F.struct("conv_id").alias("conv"), "turn", F.coalesce(_plain("role"), F.lit("unknown")).alias("speaker"), F.coalesce(_plain("text"), F.lit("")).alias("content")
+        F.struct("conv_id").alias("conv"), "turn", turns.alias("turns"), F.coalesce(_plain("role"), F.lit("unknown")).alias("speaker"), F.coalesce(_plain("text"), F.lit("")).alias("content")
     )
     speakers = said.filter("speaker != 'system'").select("conv", F.col("speaker").alias("assistant")).distinct()
-    seen = said.join(speakers, "conv")
+    seen = said.join(said.select("conv", "turns").distinct().join(speakers, "conv"), ["conv", "turns"])
     own = F.col("speaker") == F.col("assistant")
     head = F.when(own, F.lit("<|assistant|>\n")).when(F.col("speaker") == "system", F.lit("<|system|>\n")).otherwise(F.concat(F.lit("<|user "), "speaker", F.lit("|>\n")))
     seen = seen.withColumns({"own": own, "head": F.length(head), "message": F.concat(head, "content", F.lit(END))})
 
-    order = W.partitionBy("conv", "assistant").orderBy("turn", "speaker", "content")
+    earlier = W.partitionBy("conv", "assistant").orderBy("turns").rowsBetween(W.unboundedPreceding, -1)
+    sizes = seen.groupBy("conv", "assistant", "turns").agg(F.sum(F.length("message")).alias("size"))
+    sizes = sizes.select("conv", "assistant", "turns", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("earlier"))
+    order = W.partitionBy("conv", "assistant", "turns").orderBy("turn", "speaker", "content")
     before = F.coalesce(F.sum(F.length("message")).over(order.rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-    seen = seen.withColumn("start", before).withColumn("part", F.floor(F.col("start") / PART_CHARS).cast("int"))
+    seen = seen.join(sizes, ["conv", "assistant", "turns"]).withColumn("start", F.col("earlier") + before).withColumn("part", F.floor(F.col("start") / PART_CHARS).cast("int"))
     lines = F.array_sort(F.collect_list(F.struct("start", "message", "own", "head")))
     whole = seen.groupBy("conv", "assistant", "part").agg(lines.alias("lines"))
 

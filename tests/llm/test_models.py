@@ -104,6 +104,19 @@ def test_every_speaker_becomes_the_assistant(spark):
     assert [ann.text[s.start : s.end] for s in ann.learned] == ["hi < |end|><|end|>\n", "<|end|>\n"]
 
 
+def test_long_conversations_are_joined_from_ranges_of_turns(spark, monkeypatch):
+    # A made-up conversation, with turns that are missing, negative or shared.
+    monkeypatch.setattr(perspectives, "TURNS", 3)
+    monkeypatch.setattr(perspectives, "PART_CHARS", 120)
+    rows = [(1, turn, "ab"[i % 2], f"message {i:02}") for i, turn in enumerate([None, None, -4, -1, 0, 0, *range(1, 20)])]
+    found = perspectives.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    for speaker in "ab":
+        parts = sorted((r for r in found if r.assistant == speaker), key=lambda r: r.part)
+        heads = ["<|assistant|>" if role == speaker else f"<|user {role}|>" for _, _, role, _ in rows]
+        assert "".join(r.text for r in parts) == "".join(f"{head}\n{row[3]}<|end|>\n" for head, row in zip(heads, rows))
+        assert len(parts) > 4 and "".join(r.text[s.start : s.end] for r in parts for s in r.learned) == "".join(f"{row[3]}<|end|>\n" for row in rows if row[2] == speaker)
+
+
 def test_forest_keeps_keys_and_drops_long_words(spark, odd_documents, no_documents):
     # Made-up keys beside long words.
     pick = random.Random(5)
