@@ -185,9 +185,25 @@ def history_band(count: Column) -> Column:
     return F.when(count == 0, "0").when(count == 1, "1").when(count == 2, "2").when(count > 2, ">2")
 
 
+def history_level(count: Column) -> Column:
+    """Coarser levels of a patient's no-shows: none, up to 4, up to 10, more."""
+    return F.when(count == 0, "None").when(count <= 4, "Some").when(count <= 10, "Alot").when(count > 10, "Aton")
+
+
+def five_year_band(age: Column, last: int = 105) -> Column:
+    """Five-year bands closed above, from ``(0,5]`` to the one ending at ``last``; NULL outside them."""
+    upper = (F.ceil(age / 5) * 5).cast("int")
+    return F.when((age > 0) & (age <= last), F.format_string("(%d,%d]", upper - 5, upper))
+
+
+def person_name(last: Column, first: Column) -> Column:
+    """``Last, First``; NULL when either part is."""
+    return F.concat(last, F.lit(", "), first)
+
+
 def time_category(hour: Column) -> Column:
     """Ends of day against middle of day; the test is an AND, so every row is middle of day."""
-    return F.when((hour <= 9) & (hour >= 14), "Beginning or End of Day").otherwise("Middle of day")
+    return F.when((hour <= 9) & (hour >= 14), "Ends of Day").otherwise("Middle of day")
 
 
 def distance_band(miles: Column) -> Column:

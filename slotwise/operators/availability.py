@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise import config as C
 from slotwise.config import Config
 from slotwise.functions import rules as R
 from slotwise.operators import slots as S
@@ -69,6 +70,39 @@ def first_open_slot(slots: DataFrame) -> DataFrame:
     )
 
 
+def next_available(states: DataFrame, nth: int = 3) -> DataFrame:
+    """First and ``nth`` next open slot of each calendar and specialty, with slot counts.
+
+    ``states`` are rows of :func:`slotwise.operators.slots.slot_states` from the day of asking on.  A
+    slot is open while its newest row is.  Each day gives its ``nth`` earliest open times at most, so a
+    group keeps ``nth`` entries a day and is never sorted as a whole.  Groups with fewer open slots keep
+    their row, with NULL for the missing ones; equal times count separately.
+    """
+    time = R.time_24(F.col("start_minute"))
+    open_time = F.when(F.col("latest_status") == C.OPEN, time)
+    daily = states.groupBy("schedulingname", "specialty", "appointmentdate").agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.count(open_time).alias("open"),
+        F.slice(F.sort_array(F.collect_list(open_time)), 1, nth).alias("times"),
+    )
+    day_times = F.transform("times", lambda t: F.struct(F.col("appointmentdate").alias("date"), t.alias("time")))
+    earliest = F.sort_array(F.flatten(F.collect_list(day_times)))
+    groups = daily.groupBy("schedulingname", "specialty").agg(
+        F.sum("slots").alias("total_slots"), F.sum("open").alias("open_slots"), F.slice(earliest, 1, nth).alias("found")
+    )
+    first, last = F.get("found", F.lit(0)), F.get("found", F.lit(nth - 1))
+    return groups.select(
+        "schedulingname",
+        "specialty",
+        "total_slots",
+        "open_slots",
+        first["date"].alias("next_date"),
+        first["time"].alias("next_time"),
+        last["date"].alias("nth_date"),
+        last["time"].alias("nth_time"),
+    )
+
+
 def _share(num: str) -> "F.Column":
     return F.try_divide(F.col(num).cast("double"), F.col("total_slots").cast("double"))
 

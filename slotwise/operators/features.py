@@ -138,8 +138,16 @@ def noshow_features(
     if spec is not None:
         cohort = cohort.where(F.col("specialty") == spec)
     joined = cohort.join(counts, key, "left") if key == "appointmentid" else _join_counts(cohort, counts)
+    return describe_slots(joined)
+
+
+def describe_slots(slots: DataFrame) -> DataFrame:
+    """Add the model's features and label to resolved slots that carry ``noshow_count``.
+
+    Patient attributes are replaced by their model levels; an absent ``noshow_count`` counts as 0.
+    """
     hour = (F.col("start_minute") / 60).cast("int")
-    wide = add_lead(add_age(joined)).select(
+    wide = add_lead(add_age(slots)).select(
         "*",
         R.noshow_label(F.col("appointmentstatus"), F.col("outcome")).alias("slot_noshow"),
         F.dayname("appointmentdate").alias("dayofweek"),
@@ -166,6 +174,40 @@ def noshow_features(
     )
 
 
+def exploration_slots(resolved: DataFrame, providers: DataFrame) -> DataFrame:
+    """Resolved slots of every status with provider name, calendar parts, five-year ages and history level."""
+    names = providers.select(
+        F.col("providerid").alias("schedulingproviderid"),
+        R.person_name(F.col("providerlastname"), F.col("providerfirstname")).alias("physician_name"),
+    )
+    described = describe_slots(_join_counts(resolved, patient_noshow_counts(resolved)))
+    day, count = F.col("appointmentdate"), F.coalesce(F.col("noshow_count"), F.lit(0)).cast("long")
+    return described.join(names, "schedulingproviderid", "left").withColumns(
+        {
+            "year": F.year(day),
+            "dayofyear": F.dayofyear(day),
+            "dayofmonth": F.dayofmonth(day),
+            "time_24": R.time_24(F.col("start_minute")),
+            "age_band": R.five_year_band(F.col("age")),
+            "noshow_count": count,
+            "history_level": R.history_level(count),
+        }
+    )
+
+
+def upcoming_features(tables: Scheduling, cfg: Config, start: dt.date, end: dt.date, history_start: dt.date) -> DataFrame:
+    """Model features of the slots booked for [start, end], all before their visit took place.
+
+    A slot counts as booked while its resolved row is filled.  The patient history runs from
+    ``history_start`` to the day before ``start``, so it holds nothing of the forecast period.
+    """
+    booked = resolved_extract(tables, cfg, start, end).where(
+        (F.col("appointmentstatus") == C.FILLED) & (F.col("specialty") == cfg.model_specialty)
+    )
+    past = resolved_extract(tables, cfg, history_start, start - dt.timedelta(days=1))
+    return describe_slots(_join_counts(booked, patient_noshow_counts(past)))
+
+
 def _join_counts(cohort: DataFrame, counts: DataFrame) -> DataFrame:
     return left_join_nullable_key(cohort, counts, "patientid", F.col("appointmentid"))
 

@@ -52,6 +52,36 @@ def visit_procedure_codes(transactions: DataFrame, codes: DataFrame) -> DataFram
     )
 
 
+def billing_gaps(appointments: DataFrame, transactions: DataFrame, as_of: dt.date) -> DataFrame:
+    """Completed visits that were never charged, and charged claims that no appointment carries.
+
+    Visits and claims meet in one full outer join on the claim, which serves both directions; visits
+    without a claim need no join.  Repeated deliveries of an appointment give equal rows, of which one
+    is kept after the join, where only the gaps are left.
+    """
+    visit = F.coalesce(F.col("appointmentstatus") == C.CHARGE_ENTERED, F.lit(False))
+    booked = appointments.select("appointmentid", "claimid", "appointmentdate", visit.alias("_visit"))
+    charged = (
+        transactions.where((F.col("transactiontype") == "CHARGE") & F.col("claimid").isNotNull())
+        .groupBy("claimid")
+        .agg(F.sum("amount").alias("charged"), F.min("postdate").alias("_posted"))
+    )
+    joined = booked.where(F.col("claimid").isNotNull()).join(charged, "claimid", "full")
+    issue = F.when(F.col("appointmentid").isNull(), F.lit("no visit")).when(
+        F.col("_visit") & F.col("_posted").isNull(), F.lit("not charged")
+    )
+    unclaimed = booked.where(F.col("claimid").isNull() & F.col("_visit"))
+    gaps = joined.withColumn("issue", issue).unionByName(
+        unclaimed.withColumn("issue", F.lit("no claim")), allowMissingColumns=True
+    )
+    day = F.coalesce("appointmentdate", "_posted")
+    return (
+        gaps.where(F.col("issue").isNotNull())
+        .select("issue", "appointmentid", "claimid", "appointmentdate", F.datediff(F.lit(as_of), day).alias("days_open"), "charged")
+        .dropDuplicates(["appointmentid", "claimid"])
+    )
+
+
 def visit_ledger(
     rows: DataFrame,
     codes_by_claim: DataFrame,

@@ -153,3 +153,30 @@ def cell_rate_score(train: DataFrame, rows: DataFrame, cells: list[str]) -> Data
     return rows.join(F.broadcast(rates), cells, "left").withColumn(
         "probability", F.coalesce(F.col("_p"), F.lit(0.0))
     ).drop("_p")
+
+
+def errors_by_group(scored: DataFrame, features: list[str], label: str = "slot_noshow") -> DataFrame:
+    """Confusion counts, recall, false-positive rate and precision for every value of the features.
+
+    Each row counts once per feature, in one aggregate over (feature, value).  A rate without rows to
+    base it on is NULL, not 0.
+    """
+    long = scored.select(label, "prediction", *features).unpivot(
+        [label, "prediction"], features, "feature", "value"
+    )
+    y, p = F.col(label) == 1, F.col("prediction") == 1
+    counts = long.groupBy("feature", "value").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(y).alias("noshows"),
+        F.count_if(y & p).alias("tp"),
+        F.count_if(~y & p).alias("fp"),
+        F.count_if(y & ~p).alias("fn"),
+        F.count_if(~y & ~p).alias("tn"),
+    )
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    return counts.select(
+        "*",
+        F.try_divide(tp, tp + fn).alias("recall"),
+        F.try_divide(fp, fp + tn).alias("false_positive_rate"),
+        F.try_divide(tp, tp + fp).alias("precision"),
+    )

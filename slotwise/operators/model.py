@@ -16,17 +16,19 @@ optimiser pass reads far fewer rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.operators.features import FEATURE_COLUMNS
 
 LABEL = "slot_noshow"
+ROWS_PER_TASK = 20_000
 SPLIT_COLUMNS = ["appointmentid", "appointmentdate", "split", LABEL] + FEATURE_COLUMNS
 
 
@@ -139,8 +141,10 @@ def fit_weighted(train: DataFrame, tol: float = 1e-6, max_iter: int = 10_000) ->
     """
     encoder = fit_encoder(train)
     collapsed = collapse(balanced_weights(train), "weight").cache()
-    total = collapsed.agg(F.sum("weight")).first()[0]
-    design = encoder.transform(collapsed.withColumn(LABEL, F.col(LABEL).cast("double")))
+    total, patterns = collapsed.agg(F.sum("weight"), F.count("*")).first()
+    # Every optimiser step is a job over these rows: few rows need few tasks.
+    compact = collapsed.coalesce(patterns // ROWS_PER_TASK + 1)
+    design = encoder.transform(compact.withColumn(LABEL, F.col(LABEL).cast("double")))
     lr = _fitted(_logistic(total, tol, max_iter), design)
     collapsed.unpersist()
     return PipelineModel(stages=[*encoder.stages, lr])
@@ -182,6 +186,19 @@ def predict_proba(model: PipelineModel, rows: DataFrame, allow: bool = False) ->
     )
 
 
+def predict_where_complete(model: PipelineModel, rows: DataFrame, cols: list[str] = FEATURE_COLUMNS) -> DataFrame:
+    """``predict_proba`` for rows with every feature; the others stay, with a NULL probability.
+
+    The encoder takes no NULL, so missing features pass through it as a level that training never saw.
+    """
+    given = rows.withColumn("_given", F.struct(*cols))
+    scored = predict_proba(model, given.na.fill("", cols), allow=True)
+    known = reduce(Column.__and__, [F.col(f"_given.{c}").isNotNull() for c in cols])
+    return scored.withColumns(
+        {"probability": F.when(known, F.col("probability")), **{c: F.col(f"_given.{c}") for c in cols}}
+    ).drop("_given")
+
+
 def apply_threshold(df: DataFrame, threshold: float) -> DataFrame:
     """1 when the probability reaches the threshold (``>=``), else 0."""
     return df.withColumn("prediction", (F.col("probability") >= threshold).cast("int"))

@@ -30,6 +30,15 @@ def _newest_first(key: list[str | Column]) -> Window:
     )
 
 
+def drop_copies(rows: DataFrame, key: list[str | Column] = SLOT_KEY) -> DataFrame:
+    """Booking rows without repeated deliveries, which lie next to each other in the slot's order."""
+    return (
+        rows.withColumn("_newer_id", F.lag("appointmentid").over(_newest_first(key)))
+        .where(F.col("_newer_id").isNull() | (F.col("_newer_id") != F.col("appointmentid")))
+        .drop("_newer_id")
+    )
+
+
 def index_slot_history(rows: DataFrame, key: list[str | Column] | None = None) -> DataFrame:
     """Number each slot's distinct rows from newest (``slot_idx`` 1) and mark resolution inputs.
 
@@ -41,14 +50,9 @@ def index_slot_history(rows: DataFrame, key: list[str | Column] | None = None) -
     key = key or SLOT_KEY
     w = _newest_first(key)
     status = F.col("appointmentstatus")
-    deduped = (
-        rows.withColumn("_newer_id", F.lag("appointmentid").over(w))
-        .where(F.col("_newer_id").isNull() | (F.col("_newer_id") != F.col("appointmentid")))
-        .drop("_newer_id")
-    )
     idx = F.col("slot_idx")
     return (
-        deduped.withColumn("slot_idx", F.row_number().over(w))
+        drop_copies(rows, key).withColumn("slot_idx", F.row_number().over(w))
         .withColumn("next_status", F.when(idx == 1, status).otherwise(F.lag(status).over(w)))
         .withColumn("older_status", F.lead(status).over(w))
         .withColumn("history_rows", F.count(F.lit(1)).over(Window.partitionBy(*key)).cast("int"))
@@ -83,6 +87,36 @@ def resolve_slots(rows: DataFrame, cfg: Config = C.DEFAULT, key: list[str | Colu
     )
 
 
+def rebooked_cancellations(rows: DataFrame, cfg: Config = C.DEFAULT) -> DataFrame:
+    """Each cancellation made with notice, and whether its slot was booked again or attended after it.
+
+    Adds ``notice_days``, ``rebooked`` (another booking of the slot was created at or after the
+    cancellation) and ``recovered`` (such a booking was attended).  Cancellations recorded after the
+    visit day and no-shows are left out.  Open rows can neither be cancelled nor fill a slot, so they
+    go first; of the others only the latest creation matters, which one ordered pass over the slot
+    finds: a later row may serve any number of cancellations, and no rows are paired.
+    """
+    w = _newest_first(SLOT_KEY)
+    created, cancelled = F.col("appointmentcreateddatetime"), F.col("appointmentcancelleddatetime")
+    status, reason = F.col("appointmentstatus"), F.col("appointmentcancelreason")
+    newest, second = F.first(created).over(w), F.lead(created).over(w)
+    attended = F.max(F.when(status == C.CHARGE_ENTERED, created)).over(Window.partitionBy(*SLOT_KEY))
+    known = drop_copies(rows.where(status != C.OPEN)).select(
+        "*",
+        F.when(F.row_number().over(w) == 1, second).otherwise(newest).alias("_newest_other"),
+        attended.alias("_newest_attended"),
+        R.time_to_cancel(F.col("appointmentdate"), cancelled).alias("notice_days"),
+    )
+    missed = F.coalesce(F.upper(reason).isin(*cfg.noshow_reasons), F.lit(False))
+    return known.where((status == C.CANCELLED) & (F.col("notice_days") >= 0) & ~missed).select(
+        "appointmentid",
+        *SLOT_KEY,
+        "notice_days",
+        F.coalesce(F.col("_newest_other") >= cancelled, F.lit(False)).alias("rebooked"),
+        F.coalesce(F.col("_newest_attended") >= cancelled, F.lit(False)).alias("recovered"),
+    )
+
+
 # ---- start-of-day and end-of-day states -------------------------------------
 
 STATE_FIELDS = [
@@ -130,6 +164,7 @@ def slot_states(rows: DataFrame, cfg: Config, rule: str = "availability") -> Dat
         *SLOT_KEY,
         F.col("before.appointmentid").alias("before_appointmentid"),
         F.col("latest.appointmentid").alias("latest_appointmentid"),
+        F.col("latest.appointmentstatus").alias("latest_status"),
         _filled_before(rule).alias("filled_before"),
         _filled_after(rule, cfg).alias("filled_after"),
         F.col("filled_dayof").cast("int").alias("filled_dayof"),

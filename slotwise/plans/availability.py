@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +81,16 @@ def first_open_slot(spark: SparkSession, source: str, cfg: Config = C.DEFAULT) -
     return A.first_open_slot(availability_slots(load_scheduling(spark, source), cfg))
 
 
+def third_next_available(spark: SparkSession, source: str, cfg: Config = C.DEFAULT) -> DataFrame:
+    """Days from the as-of date to the third next open slot, per calendar and specialty."""
+    rules = replace(X.AVAILABILITY, start=cfg.as_of)
+    rows = X.booking_rows(load_scheduling(spark, source), cfg, rules).where(F.col("appointmentstarttime").isNotNull())
+    found = A.next_available(S.slot_states(A.by_provider_day(rows), cfg), nth=3)
+    return found.withColumnsRenamed({"nth_date": "third_date", "nth_time": "third_time"}).withColumn(
+        "days_to_third", F.datediff("third_date", F.lit(cfg.as_of))
+    )
+
+
 def half_day_capacity(spark: SparkSession, source: str, cfg: Config = C.DEFAULT) -> DataFrame:
     """Provider-day capacity by half day, with fill counts, shares and first open time."""
     return A.half_day_capacity(availability_slots(load_scheduling(spark, source), cfg))

@@ -30,8 +30,8 @@ SERVED_THRESHOLD = 0.3
 BASELINE_SEED = 7
 
 
-def split_rows(tables: Scheduling, cfg: Config) -> DataFrame:
-    return MD.time_split(features(tables, cfg), cfg.as_of)
+def split_rows(tables: Scheduling, cfg: Config, history: str = "extract") -> DataFrame:
+    return MD.time_split(features(tables, cfg, history=history), cfg.as_of)
 
 
 def stand_in_scores(tables: Scheduling, cfg: Config) -> tuple[DataFrame, DataFrame]:
@@ -81,7 +81,7 @@ def balanced_accuracy_threshold_sweep(spark: SparkSession, source: str, cfg: Con
 
 def evaluation_report(test: DataFrame, train: DataFrame, threshold: float = 0.2) -> DataFrame:
     """One row: metrics at the threshold, curve areas and the two best sweep thresholds."""
-    test_counts = M.score_counts(test).cache()
+    test_counts = M.score_counts(test).checkpoint()
     metrics = M.classification_metrics(M.confusion_at(test_counts, [threshold])).drop("threshold")
     areas = M.curve_areas(test_counts)
     best_f1 = M.f1_sweep(test_counts).where("is_best = 1").select(F.col("threshold").alias("best_f1_threshold"))
@@ -96,6 +96,7 @@ def model_evaluation_report(
     spark: SparkSession, source: str, cfg: Config = C.DEFAULT, output: str | None = None
 ) -> DataFrame:
     """One-row evaluation of the stand-in score on the hold-out split; written as a table."""
+    sinks.work_root(spark)
     test, train = stand_in_scores(load_scheduling(spark, source), cfg)
     report = evaluation_report(test, train)
     output = output or sinks.work_path(spark, "model_evaluation_report")
@@ -107,12 +108,13 @@ def random_baseline_metrics(
     spark: SparkSession, source: str, seed: int = BASELINE_SEED, cfg: Config = C.DEFAULT
 ) -> DataFrame:
     """Quality of seeded random predictions at the training no-show share."""
+    sinks.work_root(spark)
     rows = split_rows(load_scheduling(spark, source), cfg)
     q = rows.where(F.col("split") == "train").agg(F.avg(MD.LABEL)).first()[0] or 0.0
     test = rows.where(F.col("split") == "test").withColumn(
         "probability", (SP.uniform(seed, "appointmentid") < F.lit(q)).cast("double")
     )
-    counts = M.score_counts(test).cache()
+    counts = M.score_counts(test).checkpoint()
     f1 = M.classification_metrics(M.confusion_at(counts, [1.0])).select("f1")
     areas = M.curve_areas(counts).select("pr_auc", F.col("no_skill").alias("test_prevalence"))
     share = counts.agg(

@@ -21,9 +21,10 @@ def features(
     start: dt.date = FULL_START,
     end: dt.date = TRAIN_END,
     specialty: str | None = "",
+    history: str = "extract",
 ) -> DataFrame:
-    """Model-ready feature rows for [start, end] (lazy, not written)."""
-    return FT.feature_table(FT.noshow_features(tables, cfg, start, end, specialty))
+    """Model-ready feature rows for [start, end] (lazy, not written); ``history`` as in ``noshow_features``."""
+    return FT.feature_table(FT.noshow_features(tables, cfg, start, end, specialty, history))
 
 
 def noshow_feature_extract(
@@ -76,3 +77,50 @@ def lead_time_features(spark: SparkSession, source: str, cfg: Config = C.DEFAULT
     """Days from booking creation to visit and the lead-time band, per resolved slot."""
     resolved = FT.resolved_extract(load_scheduling(spark, source), cfg, FULL_START, TRAIN_END)
     return FT.add_lead(resolved).select("appointmentid", "date_diff", "date_diff_category")
+
+
+EXPLORATION_COLUMNS = [
+    "appointmentid",
+    "appointmentdate",
+    "schedulingname",
+    "physician_name",
+    "specialty",
+    "department_clean",
+    "patientid",
+    "appointmentstatus",
+    "outcome",
+    "year",
+    "dayofyear",
+    "dayofmonth",
+    "month",
+    "dayofweek",
+    "time_24",
+    "hour",
+    "age",
+    "age_band",
+    "sex",
+    "language",
+    "ethnicity",
+    "race",
+    "maritalstatus",
+    "smsoptin",
+    "date_diff",
+    "noshow_count",
+    "history_level",
+]
+
+
+def slot_exploration_extract(
+    spark: SparkSession,
+    source: str,
+    start: dt.date = FULL_START,
+    end: dt.date = TRAIN_END,
+    cfg: Config = C.DEFAULT,
+    output: str | None = None,
+) -> DataFrame:
+    """Every resolved slot of [start, end] with provider, calendar, patient and history columns; written as a table."""
+    tables = load_scheduling(spark, source)
+    slots = FT.exploration_slots(FT.resolved_extract(tables, cfg, start, end), tables.provider)
+    output = output or sinks.work_path(spark, "slot_exploration")
+    sinks.write_table(slots.select(*EXPLORATION_COLUMNS), output)
+    return spark.read.parquet(output)

@@ -9,7 +9,7 @@ from slotwise import config as C
 from slotwise.config import Config
 from slotwise.operators import features as FT
 from slotwise.operators import geo as G
-from slotwise.functions.rules import distance_band, unfilled_flag
+from slotwise.functions.rules import distance_band, history_band, unfilled_flag
 from slotwise.operators import rates as RT
 from slotwise.plans.geo import slot_distances
 from slotwise.plans.slots import FULL_START, TRAIN_END
@@ -141,6 +141,45 @@ def noshow_rate_history_band(spark: SparkSession, source: str, cfg: Config = C.D
     return RT.noshow_rate(_cohort(spark, source, cfg), ["previous_noshow"])
 
 
+def prior_noshow_history_rate(spark: SparkSession, source: str, cfg: Config = C.DEFAULT) -> DataFrame:
+    """No-show rate by the patient's earlier no-shows, beside the rate by the served model's history band.
+
+    The served band counts the row's own no-show, so its rates look far more telling than a forecast
+    can be.  Each row gives one entry for either band, and one aggregate counts both.
+    """
+    tables = load_scheduling(spark, source)
+    earlier = FT.prior_noshow_counts(FT.resolved_extract(tables, cfg, FULL_START, TRAIN_END))
+    rows = cohort(tables, cfg).select("appointmentid", "previous_noshow", "slot_noshow").join(
+        earlier.select("appointmentid", "prior_noshows"), "appointmentid", "left"
+    )
+    prior = history_band(F.coalesce(F.col("prior_noshows"), F.lit(0)))
+    bands = F.array(
+        F.struct(prior.alias("band"), F.lit(False).alias("served")),
+        F.struct(F.col("previous_noshow").alias("band"), F.lit(True).alias("served")),
+    )
+    long = rows.select("slot_noshow", F.inline(bands))
+    own, served = ~F.col("served"), F.col("served")
+
+    def missed(side: Column) -> Column:
+        return F.sum(F.when(side, F.col("slot_noshow")).otherwise(0)).cast("long")
+
+    counts = long.groupBy("band").agg(
+        F.count_if(own).alias("n"),
+        missed(own).alias("noshows"),
+        F.count_if(served).alias("served_n"),
+        missed(served).alias("served_noshows"),
+    )
+    return counts.select(
+        "band",
+        "n",
+        "noshows",
+        F.try_divide("noshows", "n").alias("noshow_rate"),
+        "served_n",
+        "served_noshows",
+        F.try_divide("served_noshows", "served_n").alias("served_rate"),
+    )
+
+
 def _lead_ok() -> Column:
     return F.col("date_diff").between(0, 364)
 

@@ -23,7 +23,6 @@ FULL_END = dt.date(2022, 12, 31)
 TRAIN_END = dt.date(2022, 6, 30)
 
 
-
 # DuckDB statement of the booking-row outcome, over a view named ``appointment``;
 # the tests compare slot_outcome with it.
 SLOT_OUTCOME_SQL = """
@@ -145,3 +144,24 @@ def resolve_slots(
 ) -> DataFrame:
     """One row per slot: the row that stands for the slot's real outcome."""
     return resolved_slots(load_scheduling(spark, source), cfg, start, end)
+
+
+def cancelled_slot_refill(
+    spark: SparkSession,
+    source: str,
+    start: dt.date = FULL_START,
+    end: dt.date = TRAIN_END,
+    cfg: Config = C.DEFAULT,
+) -> DataFrame:
+    """How many cancelled bookings were booked again and attended after all, by days of notice."""
+    rows = X.booking_rows(load_scheduling(spark, source), cfg, X.ExtractRules(start=start, end=end))
+    counts = S.rebooked_cancellations(rows, cfg).groupBy("notice_days").agg(
+        F.count(F.lit(1)).alias("cancellations"),
+        F.count_if("rebooked").alias("rebooked"),
+        F.count_if("recovered").alias("recovered"),
+    )
+    return counts.select(
+        "*",
+        (F.col("rebooked") / F.col("cancellations")).alias("rebooked_share"),
+        (F.col("recovered") / F.col("cancellations")).alias("recovered_share"),
+    )

@@ -1,9 +1,11 @@
 """Reruns, changed inputs and one-sided data."""
 
 import datetime as dt
+import os
 import shutil
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,12 +54,11 @@ def test_nearly_opposite_points_have_no_distance():
 
 def test_changed_input_gets_another_model(spark, small, scratch):
     source = scratch + "/source"
-    shutil.copytree(small, source)
+    os.mkdir(source)
+    for name in os.listdir(small):
+        shutil.copyfile(f"{small}/{name}", f"{source}/{name}")
     before = model.model_path(spark, "served", source)
     assert model.model_path(spark, "served", source) == before
     assert model.model_path(spark, "served", source, seed=model.SEED + 1) != before
-    spark.read.parquet(small + "/patient.parquet").limit(10).write.mode("overwrite").parquet(source + "/new")
-    shutil.copytree(source + "/new", source + "/patients")
-    shutil.move(source + "/patient.parquet", source + "/old")
-    shutil.move(source + "/patients", source + "/patient.parquet")
+    pq.write_table(pq.read_table(f"{small}/patient.parquet").slice(0, 10), f"{source}/patient.parquet")
     assert model.model_path(spark, "served", source) != before
