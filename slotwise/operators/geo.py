@@ -27,17 +27,22 @@ def patient_geocode(patients: DataFrame, centroids: DataFrame) -> DataFrame:
     )
 
 
+def over_all_cores(df: DataFrame) -> DataFrame:
+    """Deal few rows with long work ahead over all cores, which their size alone wouldn't ask for."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def travel_distance(centroids: DataFrame, departments: DataFrame) -> DataFrame:
     """Miles between every ZIP centroid and every department with coordinates."""
     dept = departments.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).select(
         "departmentid", F.col("longitude").alias("d_lng"), F.col("latitude").alias("d_lat")
     )
     # Both sides are fixed lookup tables, so the pair table has a fixed size.
-    pairs = centroids.join(broadcast_fixed(dept), how="cross")
+    pairs = over_all_cores(centroids).join(broadcast_fixed(dept), how="cross")
     return pairs.select(
         "zipcode",
         "departmentid",
-        G.vincenty_miles(F.col("lat"), F.col("lng"), F.col("d_lat"), F.col("d_lng")).alias("miles"),
+        G.geodesic_miles(F.col("lat"), F.col("lng"), F.col("d_lat"), F.col("d_lng")).alias("miles"),
     )
 
 
@@ -59,14 +64,14 @@ def add_distance(slots: DataFrame, centroids: DataFrame) -> DataFrame:
         .join(broadcast_fixed(cent), "patient_zip", "left")
     )
     coords = ["patient_latitude", "patient_longitude", "department_latitude", "department_longitude"]
-    pairs = (
+    pairs = over_all_cores(
         located.select(*coords)
         .where(F.greatest(*[F.col(c).isNull().cast("int") for c in coords]) == 0)
         .distinct()
     )
     pairs = pairs.withColumn(
         "dist_miles",
-        G.vincenty_miles(
+        G.geodesic_miles(
             F.col("patient_latitude"), F.col("patient_longitude"),
             F.col("department_latitude"), F.col("department_longitude"),
         ),

@@ -200,58 +200,38 @@ def local_quadratic_smooth(df: DataFrame, x: str, y: str, span: float = 0.75) ->
     ``(1 - (d / D)^3)^3`` with ``D`` the largest distance kept.  Rows with fewer
     than three positively weighted neighbours keep their ``y``.
 
-    ``x`` must be distinct per row (a series such as one row per day).  Rows are
-    ranked by ``x``; a neighbourhood lies within ``q - 1`` ranks on either side,
-    so each row is paired only with the rank blocks of width ``q`` that can hold
-    its neighbours, through an equi-join on the block number.
+    Meant for a series such as one row per day, whose length follows the calendar: the whole series
+    travels as one broadcast array, and each row is fitted against it by itself, without a join or sort
+    over pairs of rows.
     """
-    n = df.count()
-    q = int(math.floor(span * n))
-    if n == 0:
-        return df.withColumn("smoothed", F.col(y).cast("double"))
-    width = max(q, 1)
-    # One ordered pass over the series; a day series has at most a few thousand rows.
-    ranked = df.withColumn("_r", F.row_number().over(Window.orderBy(x)) - 1).withColumn(
-        "_xd", F.col(x).cast("double")
-    ).withColumn("_yd", F.col(y).cast("double"))
-    points = ranked.select(
-        "_r", "_xd",
-        F.explode(F.sequence(
-            F.floor(F.greatest(F.col("_r") - width + 1, F.lit(0)) / width),
-            F.floor((F.col("_r") + width - 1) / width),
-        )).alias("_block"),
+    # The series is short, but each fit is long: deal the rows over all cores.
+    rows = df.repartition(df.sparkSession.sparkContext.defaultParallelism).checkpoint()
+    points = rows.agg(F.collect_list(F.struct(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))).alias("_all"))
+    here = F.col(x).cast("double")
+    near = rows.crossJoin(F.broadcast(points)).withColumn(
+        "_near", F.transform("_all", lambda p: F.struct((p.x - here).alias("u"), F.abs(p.x - here).alias("d"), p.y.alias("y")))
     )
-    others = ranked.select(
-        F.floor(F.col("_r") / width).alias("_block"), F.col("_r").alias("_rj"),
-        F.col("_xd").alias("_xj"), F.col("_yd").alias("_yj"),
+    q = F.greatest(F.floor(F.lit(span) * F.size("_near")), F.lit(1)).cast("int")
+    reach = near.drop("_all").withColumn("_reach", F.get(F.sort_array(F.col("_near.d")), q - 1))
+
+    def weighted(p: Column) -> Column:
+        ratio = F.when(F.col("_reach") > 0, p.d / F.col("_reach")).otherwise(F.lit(1.0))
+        return F.struct(F.pow(1 - F.pow(ratio, 3), 3).alias("w"), p.u.alias("u"), p.y.alias("y"))
+
+    inside = F.filter("_near", lambda p: p.d < F.col("_reach"))
+    terms = {
+        **{f"s{k}": lambda p, k=k: p.w * F.pow(p.u, k) for k in range(5)},
+        **{f"t{k}": lambda p, k=k: p.w * F.pow(p.u, k) * p.y for k in range(3)},
+    }
+    moments = F.aggregate(
+        F.col("_inside"),
+        F.struct(*[F.lit(0.0).alias(name) for name in terms]),
+        lambda total, p: F.struct(*[(total[name] + term(p)).alias(name) for name, term in terms.items()]),
     )
-    pairs = points.join(others, "_block").where(F.abs(F.col("_rj") - F.col("_r")) < width).select(
-        "_r", (F.col("_xj") - F.col("_xd")).alias("_u"), "_yj"
-    ).withColumn("_d", F.abs("_u"))
-    near = Window.partitionBy("_r").orderBy("_d")
-    kth = pairs.withColumn("_k", F.row_number().over(near)).where(F.col("_k") == q).select(
-        "_r", F.col("_d").alias("_dmax")
-    )
-    kept = pairs.join(kth, "_r").where(F.col("_d") <= F.col("_dmax"))
-    ratio = F.when(F.col("_dmax") > 0, F.col("_d") / F.col("_dmax")).otherwise(F.lit(1.0))
-    w = F.pow(1 - F.pow(ratio, 3), 3)
-    u = F.col("_u")
-    moments = kept.withColumn("_w", w).groupBy("_r").agg(
-        F.sum(F.col("_w")).alias("s0"), F.sum(F.col("_w") * u).alias("s1"),
-        F.sum(F.col("_w") * u * u).alias("s2"), F.sum(F.col("_w") * u * u * u).alias("s3"),
-        F.sum(F.col("_w") * u * u * u * u).alias("s4"), F.sum(F.col("_w") * F.col("_yj")).alias("t0"),
-        F.sum(F.col("_w") * u * F.col("_yj")).alias("t1"),
-        F.sum(F.col("_w") * u * u * F.col("_yj")).alias("t2"),
-        F.count_if(F.col("_w") > 0).alias("positive"),
-    )
-    s0, s1, s2, s3, s4 = (F.col(c) for c in ("s0", "s1", "s2", "s3", "s4"))
-    t0, t1, t2 = F.col("t0"), F.col("t1"), F.col("t2")
+    fitted = reach.withColumn("_inside", F.transform(inside, weighted)).withColumn("_m", moments)
+    s0, s1, s2, s3, s4, t0, t1, t2 = (F.col(f"_m.{name}") for name in terms)
     # Centred at x_i, the fitted value is the intercept; Cramer's rule on the 3x3 normal equations.
     det = s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s3 * s2) + s2 * (s1 * s3 - s2 * s2)
     det0 = t0 * (s2 * s4 - s3 * s3) - s1 * (t1 * s4 - s3 * t2) + s2 * (t1 * s3 - s2 * t2)
-    fit = moments.select(
-        "_r", F.when((F.col("positive") >= 3) & (det != 0), det0 / det).alias("_fit")
-    )
-    return ranked.join(fit, "_r", "left").select(
-        *df.columns, F.coalesce(F.col("_fit"), F.col("_yd")).alias("smoothed")
-    )
+    fit = F.when((F.size("_inside") >= 3) & (det != 0), det0 / det)
+    return fitted.select(*df.columns, F.coalesce(fit, F.col(y).cast("double")).alias("smoothed"))

@@ -1,7 +1,7 @@
 """Streaming jobs: resolved slots and provider-day capacity kept current as booking files arrive.
 
 Booking rows are read as a stream of Parquet files; the dimension tables are
-static.  Each micro-batch recomputes the visit dates it touched with the same
+static.  Each micro-batch recomputes the visit months it touched with the same
 code as the batch jobs, so once every file is processed the output equals the
 batch result over the whole table, whatever the file order or batch sizes.
 """
@@ -49,8 +49,9 @@ def _run(
     columns: list[str],
     files_per_batch: int | None,
 ) -> DataFrame:
+    sinks.work_root(spark)
     schema = compute(tables).select(*columns).schema
-    sink = D.DateRecompute(tables, f"{folder}/history", f"{folder}/output", compute, columns)
+    sink = D.PeriodRecompute(tables, f"{folder}/history", f"{folder}/output", compute, columns)
     D.run_until_caught_up(D.booking_files(spark, files, files_per_batch), sink, f"{folder}/checkpoint")
     return D.read_output(spark, f"{folder}/output", schema, columns)
 
@@ -65,7 +66,7 @@ def slot_resolution_stream(
     end: dt.date = FULL_END,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Resolved slot rows, upserted per visit date as booking files arrive.
+    """Resolved slot rows, updated per visit month as booking files arrive.
 
     ``files`` is the folder (or file) the booking rows stream from, by default
     the ``appointment`` table of ``source``; ``folder`` holds the history,
@@ -92,7 +93,7 @@ def provider_day_fill_stream(
     folder: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Per provider-day capacity, fill and first open time, upserted per visit date as files arrive."""
+    """Per provider-day capacity, fill and first open time, updated per visit month as files arrive."""
     tables = load_scheduling(spark, source)
     folder = folder or sinks.work_path(spark, "provider_day_fill_stream")
     return _run(

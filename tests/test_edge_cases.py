@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from slotwise.functions.geodesic import vincenty_metres_np
+from slotwise.functions.geodesic import WGS84_A, WGS84_F, geodesic_metres
 from slotwise.operators import metrics, rates
 from slotwise.plans import model
 from slotwise.sources import sinks
@@ -47,9 +47,44 @@ def test_no_rows_have_no_curve(spark):
     assert metrics.curve_areas(counts).first().roc_auc is None
 
 
-def test_nearly_opposite_points_have_no_distance():
-    far = vincenty_metres_np([0.0, 0.0], [0.0, 0.0], [0.5, 0.0], [179.7, 1.0])
-    assert np.isnan(far[0]) and far[1] == pytest.approx(111319.49, abs=0.01)
+# Published geodesics in metres: two survey marks in Australia, a degree of the equator, and pairs of
+# nearly and exactly opposite points.
+GEODESICS = [
+    ((-37.95103341666667, 144.42486788888888, -37.65282113888889, 143.92649552777777), 54972.271),
+    ((0.0, 0.0, 0.0, 1.0), 111319.491),
+    ((0.0, 0.0, 0.5, 179.5), 19936288.579),
+    ((0.0, 0.0, 0.5, 179.7), 19944127.421),
+    ((30.0, 10.0, -30.0, -170.0), 20003931.459),
+    ((90.0, 5.0, -90.0, 77.0), 20003931.459),
+    ((12.0, 34.0, 12.0, 34.0), 0.0),
+]
+
+
+def test_every_pair_of_points_has_a_distance(spark):
+    pairs = [(i, *points) for i, (points, _) in enumerate(GEODESICS)] + [(-1, None, 0.0, 0.0, 0.0)]
+    df = spark.createDataFrame(pairs, "i int, a double, b double, c double, d double")
+    there, back = geodesic_metres(*map(F.col, "abcd")), geodesic_metres(*map(F.col, "cdab"))
+    found = {r[0]: r[1:] for r in df.select("i", there, back).collect()}
+    assert found.pop(-1) == (None, None)
+    for i, (_, metres) in enumerate(GEODESICS):
+        assert found[i] == pytest.approx((metres, metres), abs=0.001)
+
+
+def test_distance_agrees_with_the_length_of_a_numeric_path(spark):
+    """The metre length of 2,000 short steps towards the target, each measured on a local plane, is never shorter."""
+    df = spark.createDataFrame([(40.7, -74.0, 34.1, -118.2), (-33.9, 151.2, 51.5, -0.1)], "a double, b double, c double, d double")
+    for row in df.select("*", geodesic_metres(*map(F.col, "abcd")).alias("m")).collect():
+        ends = np.radians([[row.a, row.b], [row.c, row.d]])
+        p, q = [np.array([np.cos(u) * np.cos(v), np.cos(u) * np.sin(v), np.sin(u)]) for u, v in ends]
+        path = p + np.linspace(0, 1, 2001)[:, None] * (q - p)
+        path /= np.linalg.norm(path, axis=1)[:, None]
+        lat, lon = np.arcsin(path[:, 2]), np.unwrap(np.arctan2(path[:, 1], path[:, 0]))
+        e2 = WGS84_F * (2 - WGS84_F)
+        w = 1 - e2 * np.sin((lat[1:] + lat[:-1]) / 2) ** 2
+        north = np.diff(lat) * WGS84_A * (1 - e2) / w**1.5
+        east = np.diff(lon) * WGS84_A / np.sqrt(w) * np.cos((lat[1:] + lat[:-1]) / 2)
+        length = np.hypot(north, east).sum()
+        assert row.m <= length + 1 and row.m == pytest.approx(length, rel=1e-4)
 
 
 def test_changed_input_gets_another_model(spark, small, scratch):

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from slotwise import config as C
 from slotwise.functions import rules as R
-from slotwise.functions.geodesic import haversine_metres, vincenty_metres_np
 from slotwise.plans import availability, geo, ledger, rates, slots
 
 D = dt.date(2021, 3, 10)
@@ -39,13 +38,6 @@ def test_distance_band_is_right_closed(spark):
     assert got[5] is None and got[6] is None
 
 
-def test_vincenty_close_to_haversine():
-    a = vincenty_metres_np([40.7128], [-74.0060], [34.0522], [-118.2437])[0]
-    b = haversine_metres(40.7128, -74.0060, 34.0522, -118.2437)
-    assert a == pytest.approx(3_944_000, rel=0.01)
-    assert a == pytest.approx(b, rel=0.005)
-
-
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_resolved_slots_are_unique_per_slot(spark, request, folder):
     source = request.getfixturevalue(folder)
