@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions import geodesic as G
 from slotwise.functions import rules as R
-from slotwise.operators.joins import broadcast_fixed
+from slotwise.operators.joins import broadcast_fixed, over_all_cores
 
 
 def patient_geocode(patients: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -27,11 +27,6 @@ def patient_geocode(patients: DataFrame, centroids: DataFrame) -> DataFrame:
     )
 
 
-def over_all_cores(df: DataFrame) -> DataFrame:
-    """Deal few rows with long work ahead over all cores, which their size alone wouldn't ask for."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-
-
 def travel_distance(centroids: DataFrame, departments: DataFrame) -> DataFrame:
     """Miles between every ZIP centroid and every department with coordinates."""
     dept = departments.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from slotwise.config import Config
 from slotwise.functions import rules as R
+from slotwise.operators.joins import over_all_cores
 
 
 def unfilled_rate(resolved: DataFrame, by: list[Column | str], cfg: Config) -> DataFrame:
@@ -204,8 +205,7 @@ def local_quadratic_smooth(df: DataFrame, x: str, y: str, span: float = 0.75) ->
     travels as one broadcast array, and each row is fitted against it by itself, without a join or sort
     over pairs of rows.
     """
-    # The series is short, but each fit is long: deal the rows over all cores.
-    rows = df.repartition(df.sparkSession.sparkContext.defaultParallelism).checkpoint()
+    rows = over_all_cores(df).checkpoint()
     points = rows.agg(F.collect_list(F.struct(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))).alias("_all"))
     here = F.col(x).cast("double")
     near = rows.crossJoin(F.broadcast(points)).withColumn(
