@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import dart_minhash, decontaminate, mixing, perplexity, perspectives, quality, sharding, suffix_tree, toxicity
+from slotwise.llm import dart_minhash, decontaminate, mixing, perplexity, perspectives, quality, sharding, suffix_tree, toxicity, whitening
 
 
 def read(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -70,3 +70,22 @@ def perplexity_rules(spark: SparkSession, source: str) -> DataFrame:
     """Which documents pass the base rules and lie within their language's band of perplexities."""
     judged = perplexity.judge_documents(read(spark, source, "documents"))
     return judged.select("doc_id", *perplexity.COUNTS, "base_failed", "kept", "lang", "perplexity", "lowest", "highest")
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Coordinates of every embedding along the four strongest components, with how well these whiten."""
+    vector = F.col("embedding")
+    rows = read(spark, source, "embeddings").where(whitening.usable(vector)).select("vec_id", whitening.whole_entries(vector).alias("x"))
+    model = whitening.fit_components(rows, "x")
+    centred = F.zip_with("x", F.array(*[F.lit(int(s)) for s in model.sums]), lambda x, s: F.coalesce(x, F.lit(0)) * model.count - s)
+    rows = rows.withColumn("deviation", F.aggregate(centred, F.lit(0).cast("long"), lambda total, c: total + c * c))
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
+    return whitening.whiten(rows, "x", model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "white")).select(
+        "vec_id",
+        (F.col("place") + 1).cast("int").alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("white").alias("whitened"),
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
