@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import dart_minhash, decontaminate, mixing, perplexity, perspectives, quality, sharding, suffix_tree, toxicity, whitening
+from slotwise.llm import dart_minhash, decontaminate, hard_negatives, mixing, perplexity, perspectives, quality, sharding, suffix_tree, toxicity, whitening
 
 
 def read(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -89,3 +89,12 @@ def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
         F.get(explained, F.col("place")).alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
     )
+
+
+def mined_negatives(spark: SparkSession, source: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, whose labels are partly shifted so that close rows differ in label."""
+    vector, shifted = F.col("embedding"), F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read(spark, source, "embeddings").where(whitening.usable(vector)).select(
+        F.col("vec_id").alias("id"), shifted.alias("label"), whitening.whole_entries(vector).alias("x")
+    )
+    return hard_negatives.mine_hard_negatives(rows, F.col("id") % 100 == 0)
