@@ -31,6 +31,8 @@ HALF = 64
 BLOCK = 4
 #: So many bounds of half passages and blocks are held at once.
 CELLS = 2_000_000
+#: So many passages with a block each are scored at once.
+PAIRS = 16_384
 #: Words in more than this share of the entries are common.
 COMMON = 0.3
 RUN = 3
@@ -121,10 +123,11 @@ def build_index(item_ids: list, texts: list[str]) -> Index:
     words = plain_words(pa.array(texts, pa.string()))
     hashes, counts = words.hashes(), np.diff(words.bounds)
     terms, term = np.unique(hashes, return_inverse=True)
-    item, piece = run_lengths(-(-counts // HALF))  # entries
-    first = np.cumsum(-(-counts // HALF)) - -(-counts // HALF)
+    pieces = -(-counts // HALF)
+    item, _ = run_lengths(pieces)  # entries
     own, place = run_lengths(counts)
-    entry = first[own] + place // HALF
+    # Pieces of about equal length: a last one of few common words would match everywhere.
+    entry = (np.cumsum(pieces) - pieces)[own] + place * pieces[own] // counts[own]
     entries = max(1, len(item))
 
     posting, times = np.unique(term * entries + entry, return_counts=True)
@@ -186,7 +189,23 @@ def search(index: Index, half: np.ndarray, term: np.ndarray, joined: np.ndarray,
     closed = np.bincount(half[common], index.bound[term[common]], halves)
     half_open, term_open = half[~common], term[~common]
 
-    queries, matches = [], []
+    places = np.searchsorted(half, np.arange(halves + 2))
+
+    def scored(query: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Scores of passages with all entries of a block each, where they reach the threshold."""
+        entry = (block[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        query = np.repeat(query, BLOCK)[entry < entries]
+        entry = entry[entry < entries]
+        row, step = run_lengths(places[query + 1 + joined[query]] - places[query])
+        wanted = np.sort((row * size + term[places[query][row] + step]))
+        wanted = wanted[np.r_[True, wanted[1:] != wanted[:-1]]] if len(wanted) else wanted  # a word of both halves counts once
+        row, posting = wanted // size, wanted % size * entries + entry[wanted // size]
+        at = np.minimum(np.searchsorted(index.posting, posting), len(index.posting) - 1)
+        score = np.bincount(row, np.where(index.posting[at] == posting, index.weight[at], 0), len(entry))
+        good = score >= threshold
+        return query[good], entry[good], score[good]
+
+    results = [scored(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     blocks = -(-entries // BLOCK)
     step = max(1, CELLS // blocks)
     for low in range(0, halves, step):
@@ -199,22 +218,8 @@ def search(index: Index, half: np.ndarray, term: np.ndarray, joined: np.ndarray,
         reach[: min(halves, high + 1) - low] += closed[low : high + 1, None]
         reach = reach[:-1] + reach[1:] * joined[low:high, None]
         query, block = np.nonzero(reach >= threshold - 1e-9)
-        queries.append(query + low)
-        matches.append(block)
-    found, step = run_lengths(np.full(sum(map(len, queries)), BLOCK))
-    entry = np.concatenate(matches)[found] * BLOCK + step
-    query = np.concatenate(queries)[found][entry < entries]
-    entry = entry[entry < entries]
-
-    places = np.searchsorted(half, np.arange(halves + 2))
-    row, step = run_lengths(places[query + 1 + joined[query]] - places[query])
-    wanted = np.sort((row * size + term[places[query][row] + step]))
-    wanted = wanted[np.r_[True, wanted[1:] != wanted[:-1]]] if len(wanted) else wanted  # a word of both halves counts once
-    row, posting = wanted // size, wanted % size * entries + entry[wanted // size]
-    at = np.minimum(np.searchsorted(index.posting, posting), len(index.posting) - 1)
-    score = np.bincount(row, np.where(index.posting[at] == posting, index.weight[at], 0), len(entry))
-    good = score >= threshold
-    return query[good], entry[good], score[good]
+        results += [scored(query[at : at + PAIRS] + low, block[at : at + PAIRS]) for at in range(0, len(query), PAIRS)]
+    return tuple(np.concatenate(side) for side in zip(*results))
 
 
 def leaks(texts: pa.Array, index: Index, limits: tuple[float, float, float]) -> list[tuple]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import dart_minhash, decontaminate, hard_negatives, mixing, perplexity, perspectives, quality, sharding, suffix_tree, toxicity, whitening
+from slotwise.llm import dart_minhash, decontaminate, hard_negatives, languages, mixing, perplexity, perspectives, quality, sharding, suffix_tree, toxicity, whitening
 
 
 def read(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -98,3 +98,12 @@ def mined_negatives(spark: SparkSession, source: str) -> DataFrame:
         F.col("vec_id").alias("id"), shifted.alias("label"), whitening.whole_entries(vector).alias("x")
     )
     return hard_negatives.mine_hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """The language of every document, by profiles that a third of the documents is kept from."""
+    documents, held_out = read(spark, source, "documents"), toxicity.held_out(F.col("doc_id"), 3, 1)
+    names, profiles = languages.learn_profiles(documents.where(~held_out))
+    return languages.identify_languages(documents.select("doc_id", "text"), names, profiles).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )

@@ -2,7 +2,7 @@
 
 Spark counts the runs of bytes in the words of each language, discounts them and hands what is left to
 shorter runs. The models go to the tasks as sorted arrays of keys. One more model is counted over
-all languages, so a quotation in another language or a rare language isn't taken for noise. Documents
+all languages, so a document that names the wrong language isn't taken for noise. Documents
 outside the band of perplexities that is usual for their language are rejected: above it lies noise,
 below it text that repeats the same few words.
 """
@@ -28,6 +28,8 @@ SIZE = 5
 WIDTH = 5.0
 #: The band of a text of so many words is the square root of 2 times as wide as that of a very long one.
 USUAL_WORDS = 100
+#: Prose needs fewer digits (of log10) a byte in its own language; beyond that the model of all languages is asked too.
+DOUBTFUL = 0.6
 #: A task forgets the words it has scored when it knows more than this many.
 REMEMBERED = 1_000_000
 #: Names, which no language has, for the models of all languages and of texts without one.
@@ -39,8 +41,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 def judge_documents(documents: DataFrame, width: float = WIDTH) -> DataFrame:
     """doc_id, lang, the counts of the base rules, base_failed, perplexity, lowest, highest and kept for every document.
 
-    perplexity is that of a word, under the better of the models of its language (null is a language too)
-    and of all languages; it is null for texts without words.
+    perplexity is that of a word under the model of the document's language (null is a language too), or of all
+    languages where its own one doesn't know such text; it is null for texts without words.
     Its band is the language's median, times or by the factor that width robust standard
     deviations make, and wider for texts with few words, whose averages vary more. base_failed: fewer than 10 words, or over a fifth of the words in runs of five that
     occur twice. kept: neither failed nor outside the band.
@@ -131,10 +133,15 @@ def _measured(batches: Iterator[pa.RecordBatch], trained: dict[str | None, Spell
             if len(words.start):
                 distinct, hashes, ids = distinct_words(words)
                 text = words.text_index()
-                models = [remembered[name] for name in (lang.as_py(), ALL) if name in remembered]
-                score = np.max([model.log10(distinct, hashes) for model in models], axis=0)
+                total = np.bincount(text, remembered[lang.as_py()].log10(distinct, hashes)[ids], size)
+                doubtful = total < -DOUBTFUL * np.bincount(text, words.end - words.start + 1, size)
+                asked = np.unique(ids[doubtful[text]])
+                if len(asked):
+                    score = np.zeros(len(hashes))
+                    score[asked] = remembered[ALL].log10(distinct.pick(asked), hashes[asked])
+                    total = np.where(doubtful, np.maximum(total, np.bincount(text, score[ids], size)), total)
                 counts = np.diff(words.bounds)
-                perplexity = np.where(counts > 0, 10 ** (-np.bincount(text, score[ids], size) / np.maximum(counts, 1)), np.nan)
+                perplexity = np.where(counts > 0, 10 ** (-total / np.maximum(counts, 1)), np.nan)
             values = [pa.array(x) for x in text_counts(part.column("text"), words).values()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), *values, pa.array(perplexity, from_pandas=True)], ["doc_id", "lang", *COUNTS, "perplexity"])
 

@@ -53,7 +53,7 @@ def score_texts(model: np.ndarray, texts: pa.Array) -> np.ndarray:
     text = words.text_index()
     total = np.bincount(text, totals[ids], len(texts)) + np.bincount(pair_text, model[pairs], len(texts))
     number = np.bincount(text, counts[ids], len(texts)) + np.bincount(pair_text, minlength=len(texts))
-    return 1 / (1 + np.exp(-(total / np.maximum(number, 1) + model[-1])))
+    return (1 + np.tanh((total / np.maximum(number, 1) + model[-1]) / 2)) / 2
 
 
 def word_features(distinct: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

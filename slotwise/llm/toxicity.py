@@ -50,9 +50,9 @@ def score_toxicity(documents: DataFrame, model: Model, column: str = "toxicity")
     return documents.mapInArrow(partial(_scored, model=model), schema)
 
 
-def held_out(doc_id: Column, folds: int) -> Column:
+def held_out(doc_id: Column, folds: int, fold: int = 0) -> Column:
     """Whether a document is kept for testing: one in so many, by the checksum of its id."""
-    return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 0, F.lit(False))
+    return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:

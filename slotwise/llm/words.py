@@ -7,6 +7,7 @@ Python code runs per word. `WORD_PATTERN` is the same rule for Spark's SQL funct
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -123,6 +124,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
         for begin, end in zip(cuts, cuts[1:]):
             if end > begin:
                 yield batch.slice(begin, end - begin)
+    release()
+
+
+def release() -> None:
+    """Give freed memory back to the system: the Python process outlives its task, and the next stage needs room."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory
+    if trim:
+        trim(0)
 
 
 def run_lengths(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,5 @@
 import random
+import tempfile
 
 import pytest
 
@@ -29,3 +30,8 @@ def odd_documents(spark, odd_rows):
 @pytest.fixture(scope="session")
 def no_documents(spark):
     return spark.createDataFrame([], SCHEMA)
+
+
+@pytest.fixture()
+def scratch_path():
+    return tempfile.mkdtemp(prefix="slotwise-case-")
