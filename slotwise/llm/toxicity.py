@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.words import Words, grams, mix, run_lengths, slices, spell, split_words
+from slotwise.llm.words import Words, grams, mix, release, run_lengths, slices, spell, split_words
 
 WINDOW, STEP = 64, 54
 BUCKETS = 1 << 14
@@ -40,7 +40,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
 def train_from(sample: DataFrame, seed: int = 0) -> Model:
     """Train on a sample (text, label), which must fit into memory, as labelled_sample's does."""
     rows = sample.toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
-    return train(rows.column("text"), rows.column("label").to_numpy(), seed)
+    model = train(rows.column("text"), rows.column("label").to_numpy(), seed)
+    del rows
+    release()
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
