@@ -65,13 +65,24 @@ def common_words(documents: DataFrame, number: int = DICTIONARY_WORDS) -> list[s
     return [row.word for row in words.orderBy(F.desc("n"), "word").limit(number).collect()]
 
 
-def train_forest(labelled: DataFrame, trees: int = 20, seed: int = 0) -> PipelineModel:
-    """A forest from findings with the FEATURES and label (1: a secret, 0: a false positive)."""
+def train_forest(labelled: DataFrame, trees: int = 20, seed: int = 0) -> PipelineModel | None:
+    """A forest from findings with the FEATURES and label (1: a secret, 0: a false positive); None without findings.
+
+    Findings without a label are left out; repeated ones count each time.
+    """
+    labelled = labelled.dropna(subset=["label"])
+    if labelled.isEmpty():
+        return None
     forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed, labelCol="label", featuresCol="features")
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(labelled.withColumn("label", F.col("label").cast("double")))
 
 
-def confirmed(candidates: DataFrame, forest: PipelineModel, threshold: float = 0.5) -> DataFrame:
-    """(doc_id, word_index, candidate, context, probability) of the candidates that the forest takes for secrets."""
+def confirmed(candidates: DataFrame, forest: PipelineModel | None, threshold: float = 0.5) -> DataFrame:
+    """(doc_id, word_index, candidate, context, probability) of the candidates that the forest takes for secrets.
+
+    Without a forest nothing is confirmed. A repeated candidate is judged alike each time.
+    """
+    if forest is None:
+        return candidates.select("doc_id", "word_index", "candidate", "context", F.lit(0.0).alias("probability")).limit(0)
     judged = forest.transform(candidates).withColumn("probability", vector_to_array("probability")[1])
     return judged.filter(F.col("probability") >= threshold).select("doc_id", "word_index", "candidate", "context", "probability")

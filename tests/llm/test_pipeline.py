@@ -5,7 +5,7 @@ import os
 import pytest
 
 import corpus_pipeline
-from slotwise.llm import decontaminate
+from slotwise.llm import decontaminate, secret_forest
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +36,8 @@ def test_item_just_above_the_piece_length_matches_no_common_word(words):
     """The 65th word of an item makes no piece of its own, which any text with that word would match."""
     index = decontaminate.build_index([1], [words(64) + " the"])
     assert len(index.item) == 2 and min((index.posting % 2 == entry).sum() for entry in (0, 1)) > 20
+
+
+def test_secrets_of_an_empty_table(spark, no_documents):
+    found = secret_forest.find_candidates(no_documents, secret_forest.common_words(no_documents))
+    assert secret_forest.confirmed(found, secret_forest.train_forest(found.withColumn("label", found.length))).count() == 0
