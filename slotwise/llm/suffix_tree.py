@@ -1,39 +1,42 @@
 """Language model scores by a probabilistic suffix tree over words.
 
-A context is a run of frequent words. The tree keeps it if the words that follow it diverge from those that follow
+The tree keeps a context, a run of words, if the words that follow it diverge from those that follow
 its suffix, one word shorter, by more than chance allows. Each kept context has smoothed chances for the
 next word, and at each place of a text the longest kept suffix of what came before predicts. The
 root knows how often every word of the corpus occurs, and leaves the share of words that were seen once to
 unseen words.
+
+The tree is a Spark table that grows with the corpus. Texts are dealt into groups, and each group is given
+the counts and contexts of what occurs in it. Runs are counted by their length, and only where all
+shorter runs in them are frequent, as a run is never more frequent than its parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from slotwise.llm.spelling import look_up
 from slotwise.llm.toxicity import held_out
-from slotwise.llm.words import run_lengths, slices, split_words
+from slotwise.llm.words import mix, run_lengths, slices, split_words, text_bytes
 from slotwise.sources.sinks import work_path
 
 DEPTH = 3
-#: Words that make up at least this share of all words can be part of a context: 10,000 words at most.
-FREQUENT = 1e-4
-#: Runs of frequent words that are rarer than this are left to shorter contexts: a million of each length at most remain.
-RAREST = 1e-6
+#: Runs of words that occur less often are left to shorter contexts.
+LEAST = 5
 #: A context stays if twice its count times the divergence from its suffix exceeds this much for each word that follows it.
 DIVERGENCE = 10.0
-#: Texts are scored in groups of about this many bytes, each with the counts of its own words.
+#: Texts are scored in groups of about this many bytes.
 GROUP_BYTES = 12_000_000
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Many runs at once, each field 8 bytes for each run: its key, that without its last word, that without its first word, its count.
+FIELDS = ["run", "context", "suffix", "n"]
+PACKED = "part int, length int, " + ", ".join(f"{name} binary" for name in FIELDS)
 
 
 def score_documents(documents: DataFrame, folds: int = 10) -> DataFrame:
@@ -44,57 +47,40 @@ def score_documents(documents: DataFrame, folds: int = 10) -> DataFrame:
     null text is empty. One in folds documents is held out by the checksum of its id; those without an id never are.
     """
     spark = documents.sparkSession
-    text = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    rows = documents.select("doc_id", text.alias("text"), held_out(F.col("doc_id"), folds).alias("held_out"))
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), held_out(F.col("doc_id"), folds).alias("held_out"))
     size, texts = rows.agg(F.sum(F.octet_length("text")), F.count(F.when(~F.col("held_out"), 1))).first()
     groups = (size or 0) // GROUP_BYTES + 1
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", F.crc32("text")), F.lit(groups)).cast("int")).repartition(groups, "part")
 
-    # Each group's words with their counts in all groups.
-    words = rows.select("part", "held_out", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).filter("word != ''")
-    words = words.groupBy("part", "word").agg(F.count(F.when(~F.col("held_out"), 1)).alias("own"))
-    everywhere = W.partitionBy("word")
-    path = work_path(spark, "word_counts")
-    words.select("part", "word", F.sum("own").over(everywhere).alias("n"), (F.min("part").over(everywhere) == F.col("part")).alias("first")).write.parquet(path)
-    words = spark.read.parquet(path)
-
-    vocabulary = words.filter("first and n > 0").select("word", "n")
-    known, total, once, twice = vocabulary.agg(F.count("*"), F.sum("n"), *(F.count(F.when(F.col("n") == k, 1)) for k in (1, 2))).first()
-    totals = {"texts": texts, "words": total or 0, "known": known, "once": once, "twice": twice}
-    tree = grow_tree(documents.filter(~held_out(F.col("doc_id"), folds)).select("text"), vocabulary, totals)
-    score = partial(_score_group, tree=tree, totals=totals)
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return rows.groupBy("part").cogroup(words.select("part", "word", "n").groupBy("part")).applyInArrow(score, schema)
-
+    def total(counted: DataFrame, least: int) -> DataFrame:
+        """The counts of all groups together: for each group those of its own runs, and once for all (part is null)."""
+        path = work_path(spark, "runs")
+        counted.groupBy("piece").applyInArrow(lambda counts: _add_up(counts, least), PACKED).write.parquet(path)
+        return spark.read.schema(PACKED).parquet(path)
 
-@dataclass
-class Tree:
-    """A run of words is a number whose digits are the places of its words among the frequent ones, from 1."""
+    sent = f"piece long, {PACKED}"
 
-    words: np.ndarray  # sorted hashes of the frequent words
-    runs: np.ndarray
-    share: np.ndarray  # the chance of a run's last word after those before it
-    contexts: np.ndarray
-    rest: np.ndarray  # the factor that a context puts on its suffix's chances of all other words
+    def count(known: DataFrame, lengths: list[int]) -> DataFrame:
+        known = known.filter("part is not null").select("part", "run", "n")
+        return rows.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(lambda texts, shorter: _count_runs(texts, shorter, lengths, groups), sent)
 
-    @property
-    def base(self) -> int:
-        return len(self.words) + 1
+    words = total(rows.groupBy("part").applyInArrow(lambda texts: _count_runs(texts, None, [1], groups), sent), 0)
+    pairs = total(count(words, [2]), LEAST)
+    longer = total(count(pairs, list(range(3, DEPTH + 2))), LEAST)
 
-    def digits(self, hashes: np.ndarray) -> np.ndarray:
-        """Each word's place among the frequent ones, or 0."""
-        return look_up(self.words, np.arange(1, self.base), hashes, 0).astype(np.int64)
+    vocabulary = unpack(words.filter("part is null"))
+    known, total_words, once, twice = vocabulary.agg(F.count(F.when(F.col("n") > 0, 1)), F.sum("n"), *(F.count(F.when(F.col("n") == k, 1)) for k in (1, 2))).first()
+    totals = {"texts": texts, "words": total_words or 0, "known": known, "once": once, "twice": twice}
+    runs = pairs.union(longer)
+    tree = grow_tree(vocabulary.filter(F.col("n") >= LEAST).union(unpack(runs.filter("part is null"))), totals)
 
-    def chances(self, digit: np.ndarray, place: np.ndarray, root: np.ndarray) -> np.ndarray:
-        """Each token's chance after the tokens before it; place is that in its text, root the chance without a context."""
-        chance, context, on = root, np.zeros(len(digit), np.int64), np.arange(len(digit))
-        for length in range(1, DEPTH + 1):
-            on = on[place[on] >= length]
-            on = on[digit[on - length] > 0]
-            context[on] += digit[on - length] * self.base ** (length - 1)
-            own = look_up(self.runs, self.share, np.where(digit[on] > 0, context[on] * self.base + digit[on], -1), 0)
-            chance[on] = np.where(own > 0, own, look_up(self.contexts, self.rest, context[on], 1) * chance[on])
-        return chance
+    # Each group's part of the tree, beside the counts of its words.
+    held = unpack(words.union(runs).filter("part is not null")).filter(F.col("n") >= LEAST).select("part", "run")
+    branches = held.join(tree, "run").select("part", F.lit(None).cast("binary").alias("word"), F.lit(None).cast("binary").alias("n"), "run", "share", "rest")
+    none = [F.lit(None).cast(kind).alias(name) for name, kind in (("run", "long"), ("share", "double"), ("rest", "double"))]
+    given = words.filter("part is not null").select("part", F.col("run").alias("word"), "n", *none).union(branches)
+    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return rows.groupBy("part").cogroup(given.groupBy("part")).applyInArrow(partial(_score_group, totals=totals), schema)
 
 
 def root_chances(count: np.ndarray, totals: dict[str, int]) -> np.ndarray:
@@ -111,70 +97,181 @@ def _stop(totals: dict[str, int]) -> float:
     return (totals["texts"] + 0.5) / (totals["texts"] + totals["words"] + 1)
 
 
-def grow_tree(texts: DataFrame, vocabulary: DataFrame, totals: dict[str, int]) -> Tree:
-    """The tree of texts, whose words and their counts are the vocabulary (word, n)."""
-    frequent = vocabulary.filter(F.col("n") >= FREQUENT * totals["words"]).select("word", "n").toArrow()
-    hashes = split_words(frequent.column("word"), lower=False).hashes()
-    order = np.argsort(hashes)
-    none = np.zeros(0, np.int64), np.zeros(0)
-    tree = Tree(hashes[order], *none, *none)
-    counts = texts.mapInArrow(partial(_count_runs, tree=tree), "length int, run long, n long").groupBy("length", "run").agg(F.sum("n").alias("n"))
-    table = counts.filter(F.col("n") >= RAREST * totals["words"]).toArrow().sort_by("run")
-    lengths, runs, counts = (table.column(c).to_numpy() for c in ("length", "run", "n"))
+def grow_tree(counted: DataFrame, totals: dict[str, int]) -> DataFrame:
+    """The tree (run, share, rest) of counted runs (length, run, context, suffix, n), whose parts are all counted too.
 
-    root = root_chances(frequent.column("n").to_numpy()[order], totals)
-    before = np.arange(1, tree.base), frequent.column("n").to_numpy()[order]
+    share is the chance of a run's last word after the words before it, if these are a kept context. rest is
+    the factor that the run, as a kept context, puts on its suffix's chances of all other words.
+    """
+    root = F.col("n") * float(root_chances(np.ones(1), totals)[0])
+    level = counted.filter("length = 1").select("run", "n", root.alias("chance"))
+    shares, rests = [], []
     for length in range(2, DEPTH + 2):
-        run, n = runs[lengths == length], counts[lengths == length].astype(float)
-        context, which, kinds = np.unique(run // tree.base, return_inverse=True, return_counts=True)
-        total = look_up(*before, context, 1)
-        # What the tree so far expects of the last word, after all but the first one.
-        digits = np.stack([run // tree.base**k % tree.base for k in range(length - 2, -1, -1)], axis=1)
-        start = np.zeros(digits.shape)
-        start[:, -1] = root[digits[:, -1] - 1]
-        place = np.tile(np.arange(length - 1), len(run))
-        expected = tree.chances(digits.reshape(-1), place, start.reshape(-1))[length - 2 :: length - 1]
-        gain = 2 * np.bincount(which, n * np.log(n / total[which] / expected), len(context))
-        good = gain > DIVERGENCE * kinds
-        share = n / (total + kinds)[which]
-        left = (1 - np.bincount(which, share, len(context))) / np.maximum(1 - np.bincount(which, expected, len(context)), 1e-3)
-        # Longer runs are larger numbers, so the arrays stay sorted.
-        tree = Tree(tree.words, np.append(tree.runs, run[good[which]]), np.append(tree.share, share[good[which]]), np.append(tree.contexts, context[good]), np.append(tree.rest, left[good]))
-        before = run, n
-    return tree
-
-
-def _count_runs(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+        runs = counted.filter(F.col("length") == length).select("run", "context", "suffix", "n")
+        runs = runs.join(level.select(F.col("run").alias("context"), F.col("n").alias("total")), "context")
+        runs = runs.join(level.select(F.col("run").alias("suffix"), F.col("chance").alias("expected")), "suffix")
+        gain = 2 * F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("expected")))
+        tested = runs.groupBy("context").agg(gain.alias("gain"), F.count("*").alias("kinds"), F.first("total").alias("all"), F.sum("n").alias("seen"), F.sum("expected").alias("usual"))
+        below = F.col("all") + F.col("kinds")
+        left = (1 - F.col("seen") / below) / F.greatest(1 - F.col("usual"), F.lit(1e-3))
+        kept = tested.filter(F.col("gain") > DIVERGENCE * F.col("kinds")).select("context", below.alias("below"), left.alias("rest")).checkpoint()
+        runs = runs.join(kept.drop("rest"), "context", "left").withColumn("share", F.col("n") / F.col("below"))
+        level = runs.select("run", "n", F.coalesce("share", "expected").alias("chance"), "share").checkpoint()
+        shares.append(level.filter("share is not null").select("run", "share", F.lit(None).cast("double").alias("rest")))
+        rests.append(kept.select(F.col("context").alias("run"), F.lit(None).cast("double").alias("share"), "rest"))
+    tree = shares[0]
+    for more in [*shares[1:], *rests]:
+        tree = tree.union(more)
+    return tree.groupBy("run").agg(F.max("share").alias("share"), F.max("rest").alias("rest"))
+
+
+def run_keys(hashes: np.ndarray, longest: int) -> list[np.ndarray]:
+    """For each length from 1, the keys of the runs that end at each word; those that begin before the first word mean nothing."""
+    keys = [hashes]
+    for _ in range(longest - 1):
+        before = np.r_[np.zeros(1, np.uint64), keys[-1][:-1]] if len(hashes) else hashes
+        keys.append(mix(mix(before) + hashes))
+    return keys
+
+
+def _sorted_runs(packed: pa.Table, *names: str) -> list[np.ndarray]:
+    """Fields of packed runs in the order of the first one."""
+    fields = [_numbers(packed.column(name)) for name in names]
+    order = np.argsort(fields[0])
+    return [field[order] for field in fields]
+
+
+def _numbers(column: pa.ChunkedArray) -> np.ndarray:
+    return text_bytes(column)[1].view(np.uint64)
+
+
+def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Binaries of so many numbers each."""
+    offsets = np.r_[0, np.cumsum(sizes) * 8].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _count_runs(texts: pa.Table, known: pa.Table | None, lengths: list[int], pieces: int) -> pa.Table:
+    """How often the runs of these lengths occur in a group's texts that are not held out, dealt into pieces by their keys.
+
+    All runs one word shorter than the shortest must be among the known ones that are frequent.
+    """
+    base = lengths[0] - 1
+    if known is not None:
+        frequent, n = _sorted_runs(known, "run", "n")
+        frequent = frequent[n >= LEAST]
+    found = {length: [] for length in lengths}
+    for batch in slices(texts.to_batches()):
         words = split_words(batch.column("text"))
-        digit, (_, place) = tree.digits(words.hashes()), run_lengths(np.diff(words.bounds))
-        run, on = digit.copy(), np.flatnonzero(digit)
-        for length in range(2, DEPTH + 2):
-            on = on[place[on] >= length - 1]
-            on = on[digit[on - length + 1] > 0]
-            run[on] += digit[on - length + 1] * tree.base ** (length - 1)
-            found, n = np.unique(run[on], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), length, np.int32)), pa.array(found), pa.array(n)], ["length", "run", "n"])
-
-
-def _score_group(texts: pa.Table, counts: pa.Table, tree: Tree, totals: dict[str, int]) -> pa.Table:
-    hashes, count = split_words(counts.column("word"), lower=False).hashes(), counts.column("n").to_numpy()
-    order = np.argsort(hashes)
-    hashes, count = hashes[order], count[order]
+        text, (_, place) = words.text_index(), run_lengths(np.diff(words.bounds))
+        learned = ~batch.column("held_out").to_numpy(zero_copy_only=False)[text]
+        keys = run_keys(words.hashes(), lengths[-1])
+        on = np.arange(len(text))
+        if base:
+            good = (place >= base - 1) & (look_up(frequent, np.ones(len(frequent)), keys[base - 1], 0) > 0)
+            on = np.flatnonzero(good)
+        for length in lengths:
+            if base:
+                on = on[place[on] >= length - 1]
+                on = on[good[on - (length - base)]]
+            run, first, which = np.unique(keys[length - 1][on], return_index=True, return_inverse=True)
+            end = on[first]
+            fields = [run, keys[length - 2][end - 1], keys[length - 2][end]] if base else [run]
+            found[length].append([*fields, np.bincount(which, learned[on], len(run)).astype(np.uint64)])
+    tables = []
+    for length, parts in found.items():
+        *fields, n = (np.concatenate(field) for field in zip(*parts))
+        run, first, which = np.unique(fields[0], return_index=True, return_inverse=True)
+        n = np.bincount(which, n, len(run)).astype(np.uint64)
+        piece = (run % np.uint64(pieces)).astype(np.int64)
+        # Runs with the same context lie together, which compresses well.
+        order = np.lexsort((fields[1][first], piece)) if base else np.argsort(piece, kind="stable")
+        numbers, sizes = np.unique(piece, return_counts=True)
+        nothing = pa.nulls(len(sizes), pa.binary())
+        context = _packed(fields[1][first][order], sizes) if base else nothing
+        suffix = _packed(fields[2][first][order], sizes) if base else nothing
+        # The key of a pair follows from its two words.
+        own = nothing if length == 2 else _packed(run[order], sizes)
+        part = pa.array(np.full(len(sizes), texts.column("part")[0].as_py(), np.int32))
+        tables.append(pa.table({"piece": numbers, "part": part, "length": pa.array(np.full(len(sizes), length, np.int32)), "run": own, "context": context, "suffix": suffix, "n": _packed(n[order], sizes)}))
+    return pa.concat_tables(tables)
+
+
+def _add_up(counted: pa.Table, least: int) -> pa.Table:
+    """The counts of one piece's runs over all groups, without runs below the least count."""
+    tables, names = [], ["part", "length", *FIELDS]
+    for length in pc.unique(counted.column("length")).to_pylist():
+        rows = counted.filter(pc.equal(counted.column("length"), length))
+        n, context, suffix = (_numbers(rows.column(name)) for name in ("n", "context", "suffix"))
+        run = mix(mix(context) + suffix) if length == 2 else _numbers(rows.column("run"))
+        kinds, first, which = np.unique(run, return_index=True, return_inverse=True)
+        total = np.bincount(which, n, len(kinds)).astype(np.uint64)
+        good = total >= least
+        kept = good[which]
+        row = np.repeat(np.arange(len(rows)), pc.binary_length(rows.column("n")).to_numpy() // 8)
+        sizes, nothing = np.bincount(row[kept], minlength=len(rows)), pa.nulls(len(rows), pa.binary())
+        lengths = pa.array(np.full(len(rows), length, np.int32))
+        tables.append(pa.table([rows.column("part"), lengths, _packed(run[kept], sizes), nothing, nothing, _packed(total[which][kept], sizes)], names))
+        one = np.array([good.sum()])
+        ends = [_packed(field[first[good]], one) if len(field) else pa.nulls(1, pa.binary()) for field in (context, suffix)]
+        tables.append(pa.table([pa.nulls(1, pa.int32()), lengths[:1], _packed(kinds[good], one), *ends, _packed(total[good], one)], names))
+    return pa.concat_tables(tables)
+
+
+def unpack(packed: DataFrame) -> DataFrame:
+    """A row for each of the packed runs."""
+    return packed.mapInArrow(_unpack, "part int, length int, " + ", ".join(f"{name} long" for name in FIELDS))
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            one = batch.slice(row, 1)
+            fields = [text_bytes(one.column(name))[1].view(np.int64) for name in FIELDS]
+            size = len(fields[0])
+            repeated = [one.column(name).take(pa.array(np.zeros(size, np.int64))) for name in ("part", "length")]
+            numbers = [pa.array(field) if len(field) == size else pa.nulls(size, pa.int64()) for field in fields]
+            yield pa.RecordBatch.from_arrays([*repeated, *numbers], ["part", "length", *FIELDS])
+
+
+def chances(hashes: np.ndarray, place: np.ndarray, root: np.ndarray, shares: tuple, rests: tuple) -> np.ndarray:
+    """Each token's chance after the tokens before it; place is that in its text, root the chance without a context.
+
+    shares and rests are the sorted keys of runs and of kept contexts, with their values.
+    """
+    chance, keys = root.copy(), run_keys(hashes, DEPTH + 1)
+    for length in range(1, DEPTH + 1):
+        on = np.flatnonzero(place >= length)
+        rest = look_up(*rests, keys[length - 1][on - 1], -1)
+        on, rest = on[rest >= 0], rest[rest >= 0]
+        own = look_up(*shares, keys[length][on], 0)
+        chance[on] = np.where(own > 0, own, rest * chance[on])
+    return chance
+
+
+def _score_group(texts: pa.Table, given: pa.Table, totals: dict[str, int]) -> pa.Table:
+    known_words, count = _sorted_runs(given, "word", "n")
+    tree = given.filter(pc.is_valid(given.column("run")))
+    run = tree.column("run").to_numpy().view(np.uint64)
+    order = np.argsort(run)
+    branches = []
+    for name in ("share", "rest"):
+        value = tree.column(name).to_numpy()[order]
+        branches.append((run[order][~np.isnan(value)], value[~np.isnan(value)]))
     ends, tokens, kinds = totals["texts"], totals["words"] + totals["texts"], totals["known"] + (totals["texts"] > 0)
     below = np.log10(tokens + 0.1 * (kinds + 1))
     result = []
-    for batch in texts.to_batches(max_chunksize=1000):
-        words = split_words(batch.column("text"), lower=False)
+    for batch in slices(texts.to_batches()):
+        words = split_words(batch.column("text"))
         own, n = words.hashes(), np.diff(words.bounds) + 1
         text, place = run_lengths(n)  # the words of each text and its end
         word = place < n[text] - 1
-        known, digit, root = np.full(len(text), ends), np.zeros(len(text), np.int64), np.full(len(text), _stop(totals))
-        known[word] = count[np.searchsorted(hashes, own)]
-        digit[word] = tree.digits(own)
+        known, hashes, root = np.full(len(text), ends), np.zeros(len(text), np.uint64), np.full(len(text), _stop(totals))
+        known[word] = look_up(known_words, count, own, 0)
+        hashes[word] = own
         root[word] = root_chances(known[word], totals)
         base = np.bincount(text, np.log10(known + 0.1)) - n * below
-        score = np.bincount(text, np.log10(tree.chances(digit, place, root)))
+        score = np.bincount(text, np.log10(chances(hashes, place, root, *branches)))
         numbers = [n, np.bincount(text, known > 0).astype(np.int64), np.full(len(n), tokens), base, score]
         result.append(pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *map(pa.array, numbers)], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
     return pa.Table.from_batches(result)
