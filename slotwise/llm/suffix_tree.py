@@ -14,18 +14,18 @@ shorter runs in them are frequent, as a run is never more frequent than its part
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.llm.spelling import look_up
 from slotwise.llm.toxicity import held_out
 from slotwise.llm.words import mix, run_lengths, slices, split_words, text_bytes
-from slotwise.sources.sinks import work_path
 
 DEPTH = 3
 #: Runs of words that occur less often are left to shorter contexts.
@@ -54,9 +54,7 @@ def score_documents(documents: DataFrame, folds: int = 10) -> DataFrame:
 
     def total(counted: DataFrame, least: int) -> DataFrame:
         """The counts of all groups together: for each group those of its own runs, and once for all (part is null)."""
-        path = work_path(spark, "runs")
-        counted.groupBy("piece").applyInArrow(lambda counts: _add_up(counts, least), PACKED).write.parquet(path)
-        return spark.read.schema(PACKED).parquet(path)
+        return counted.groupBy("piece").applyInArrow(lambda counts: _add_up(counts, least), PACKED).checkpoint()
 
     sent = f"piece long, {PACKED}"
 
@@ -64,15 +62,16 @@ def score_documents(documents: DataFrame, folds: int = 10) -> DataFrame:
         known = known.filter("part is not null").select("part", "run", "n")
         return rows.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(lambda texts, shorter: _count_runs(texts, shorter, lengths, groups), sent)
 
-    words = total(rows.groupBy("part").applyInArrow(lambda texts: _count_runs(texts, None, [1], groups), sent), 0)
-    pairs = total(count(words, [2]), LEAST)
-    longer = total(count(pairs, list(range(3, DEPTH + 2))), LEAST)
+    with _short_lived_shuffles(spark):
+        words = total(rows.groupBy("part").applyInArrow(lambda texts: _count_runs(texts, None, [1], groups), sent), 0)
+        pairs = total(count(words, [2]), LEAST)
+        longer = total(count(pairs, list(range(3, DEPTH + 2))), LEAST)
 
-    vocabulary = unpack(words.filter("part is null"))
-    known, total_words, once, twice = vocabulary.agg(F.count(F.when(F.col("n") > 0, 1)), F.sum("n"), *(F.count(F.when(F.col("n") == k, 1)) for k in (1, 2))).first()
-    totals = {"texts": texts, "words": total_words or 0, "known": known, "once": once, "twice": twice}
-    runs = pairs.union(longer)
-    tree = grow_tree(vocabulary.filter(F.col("n") >= LEAST).union(unpack(runs.filter("part is null"))), totals)
+        vocabulary = unpack(words.filter("part is null"))
+        known, total_words, once, twice = vocabulary.agg(F.count(F.when(F.col("n") > 0, 1)), F.sum("n"), *(F.count(F.when(F.col("n") == k, 1)) for k in (1, 2))).first()
+        totals = {"texts": texts, "words": total_words or 0, "known": known, "once": once, "twice": twice}
+        runs = pairs.union(longer)
+        tree = grow_tree(vocabulary.filter(F.col("n") >= LEAST).union(unpack(runs.filter("part is null"))), totals)
 
     # Each group's part of the tree, beside the counts of its words.
     held = unpack(words.union(runs).filter("part is not null")).filter(F.col("n") >= LEAST).select("part", "run")
@@ -83,6 +82,18 @@ def score_documents(documents: DataFrame, folds: int = 10) -> DataFrame:
     return rows.groupBy("part").cogroup(given.groupBy("part")).applyInArrow(partial(_score_group, totals=totals), schema)
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Each query's shuffle files go when it ends, as its result is in a checkpoint: every pass over the texts shuffles them."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def root_chances(count: np.ndarray, totals: dict[str, int]) -> np.ndarray:
     """Chances of words by their counts. Unseen words share what those seen once have.
 
