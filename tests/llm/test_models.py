@@ -74,6 +74,13 @@ def test_suffix_tree_scores(spark, no_documents):
     assert suffix_tree.score_documents(no_documents).count() == 0
 
 
+def test_suffix_tree_is_the_same_for_any_grouping(spark, words, monkeypatch):
+    rows = spark.createDataFrame([(i, words(30) + " then comes " + words(30)) for i in range(60)], "doc_id long, text string")
+    one = {r.doc_id: r.score for r in suffix_tree.score_documents(rows).collect()}
+    monkeypatch.setattr(suffix_tree, "GROUP_BYTES", 6000)
+    assert {r.doc_id: r.score for r in suffix_tree.score_documents(rows).collect()} == pytest.approx(one)
+
+
 def test_text_counts_match_a_plain_count():
     texts = ["a b c d e x a b c d e", "a\na\n \n a\na", "é# *ü\n\n", "", None, "q " * 7, "one two three four"]
     found = perplexity.text_counts(pa.array(texts), split_words(pa.array(texts), lower=False))
