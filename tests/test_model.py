@@ -84,3 +84,15 @@ def test_unseen_level_fails_unless_allowed(spark):
     np.testing.assert_allclose(
         allowed["probability"].to_numpy()[1:], seen.sort_values("appointmentid")["probability"].to_numpy()
     )
+
+
+def test_fits_need_few_steps(spark):
+    pdf = made_up_training_rows()
+    train = spark.createDataFrame(pdf)
+    MD.fit_weighted(train, max_iter=15)
+    # Unweighted, with every row given twice.
+    x, y = design(pdf), pdf["slot_noshow"].to_numpy(float)
+    rows = spark.createDataFrame([(a.tolist(), int(b)) for a, b in zip(x, y)] * 2, "x array<double>, slot_noshow int")
+    fitted = MD.fit_on_vectors(MD.fit_encoder(train), rows, max_iter=15).stages[-1]
+    w = np.full(len(y), 2.0)
+    assert objective(x, y, w, fitted.intercept, fitted.coefficients.toArray()) <= best_objective(x, y, w) * 1.0001
