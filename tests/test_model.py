@@ -96,3 +96,10 @@ def test_fits_need_few_steps(spark):
     fitted = MD.fit_on_vectors(MD.fit_encoder(train), rows, max_iter=15).stages[-1]
     w = np.full(len(y), 2.0)
     assert objective(x, y, w, fitted.intercept, fitted.coefficients.toArray()) <= best_objective(x, y, w) * 1.0001
+
+
+def test_a_fit_has_no_more_tasks_than_cores(spark, monkeypatch):
+    monkeypatch.setattr(MD, "ROWS_PER_TASK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    assert MD._few_tasks(spark.range(1000).repartition(3 * cores), 1000).rdd.getNumPartitions() == cores
+    assert MD._few_tasks(spark.range(5).repartition(3 * cores), 5).rdd.getNumPartitions() == 1
