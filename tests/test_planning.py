@@ -176,3 +176,12 @@ def test_as_of_moves_the_forecast(spark, small):
     late = replace(C.DEFAULT, as_of=dt.date(2023, 1, 1))
     booked = features.upcoming_features(load_scheduling(spark, small), late, late.as_of, dt.date(2023, 6, 30), slot_jobs.FULL_START)
     assert booked.count() == 0
+
+
+def test_earlier_noshows_are_joined_by_patient_and_day(spark, small):
+    # Joined by appointment, all resolved slots would be shuffled twice more.
+    rows = feature_jobs.features(load_scheduling(spark, small), C.DEFAULT, history="prior")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert any("appointmentdate#" in line for line in joins)
+    assert not any("(appointmentid#" in line for line in joins)
