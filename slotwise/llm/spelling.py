@@ -1,8 +1,9 @@
 """Probabilities of words by how they are spelled, from counted runs of bytes.
 
-A model is two sorted arrays of keys with a value for each: the share that a run's last byte
-has after the bytes before it, and the rest that such a context leaves to the next shorter one.
-A word is its bytes between two spaces; each byte and the closing space is predicted.
+A word is its bytes between two spaces; each byte and the closing space is predicted from the bytes before it.
+So a word's probability is that of its full runs: for each byte the run of the model's size that ends there, or that
+from the word's start. Tasks hold the common full runs of a model as sorted arrays; the scores of all others
+stay in a table, to be joined.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.words import Words, grams, spell, split_words
+from slotwise.llm.words import Words, grams, run_lengths, spell, split_words
 
-#: Runs of bytes that are rarer than this among all runs of their length in their language are left to the shorter
-#: contexts, so a language's model has at most a million runs of each length, whatever the size of the corpus.
+#: If a language has more full runs than one divided by this, tasks hold those that make up at least this share of its text.
+#: So they hold a million for each language at most, whatever the size of the corpus.
 RAREST = 1e-6
 
 
@@ -28,24 +29,31 @@ RAREST = 1e-6
 class Spelling:
     size: int  # of the longest runs
     runs: np.ndarray
-    share: np.ndarray
-    contexts: np.ndarray
-    rest: np.ndarray
+    score: np.ndarray
+    lowest: float  # no run that isn't held scores less
 
-    def log10(self, distinct: Words) -> np.ndarray:
-        """The log10 probability of each word, its end included."""
-        byte, word, place = spell(distinct)
-        chance = np.full(len(byte), 1 / 256)
-        for size in range(1, self.size + 1):
-            key, ends = grams(byte, place, size)
-            key, ends = key[place[ends] > 0], ends[place[ends] > 0]
-            chance[ends] = look_up(self.runs, self.share, key, 0) + look_up(self.contexts, self.rest, context_of(key, size), 1) * chance[ends]
-        return np.bincount(word, np.where(place > 0, np.log10(chance), 0), len(distinct.start))
+    def log10(self, distinct: Words, ids: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The log10 probability of each text's held runs, how many others it has, and these, text by text.
 
+        ids are the places of all words of the texts, in their order, among the distinct ones; text is the text of each.
+        """
+        run, word = full_runs(distinct, self.size)
+        score = look_up(self.runs, self.score, run, 1)
+        other = score > 0
+        run, count = run[other], np.bincount(word[other], minlength=len(distinct.start))
+        total = np.bincount(text, np.bincount(word, np.where(other, 0, score), len(distinct.start))[ids], texts)
+        owner, place = run_lengths(count[ids])
+        return total, np.bincount(text, count[ids], texts).astype(np.int64), run[(np.cumsum(count) - count)[ids[owner]] + place]
 
-def context_of(key: np.ndarray, size: int) -> np.ndarray:
-    """The key of a run without its last byte."""
-    return ((key - np.uint64(size << 8 * size)) >> np.uint64(8)) + np.uint64(size - 1 << 8 * (size - 1))
+
+def full_runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of the words and their ends, the key of the run of size bytes up to it, or from the word's start, and its word."""
+    byte, word, place = spell(words)
+    length = np.minimum(place + 1, size).astype(np.uint64)
+    key = byte | length << np.uint64(8) * length
+    for k in range(1, size):
+        key[k:] |= np.where(place[k:] >= k, byte[:-k] << np.uint64(8 * k), np.uint64(0))
+    return key[place > 0], word[place > 0]
 
 
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
@@ -78,6 +86,6 @@ def _count_runs(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.
 
 
 def common_runs(runs: DataFrame) -> DataFrame:
-    """The runs that are not too rare among all of their size in their language."""
-    totals = runs.groupBy("lang", "size").agg((F.sum("n") * RAREST).alias("least"))
-    return runs.join(F.broadcast(totals), ["lang", "size"]).filter("n >= least").drop("least")
+    """Full runs (lang, run, n, score) with held: whether tasks hold them, as their language has few or they are common."""
+    least = F.when(F.count("*") * RAREST > 1, F.sum("n") * RAREST).otherwise(0)
+    return runs.join(F.broadcast(runs.groupBy("lang").agg(least.alias("least"))), "lang").withColumn("held", F.expr("n >= least")).drop("least")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from slotwise.llm import perplexity, perspectives, quality, secret_forest, suffix_tree, toxicity
+from slotwise.llm import perplexity, perspectives, quality, secret_forest, spelling, suffix_tree, toxicity
 from slotwise.llm.words import split_words
 
 
@@ -101,6 +101,14 @@ def test_perplexity_band_rejects_noise(spark, words, odd_documents, no_documents
     assert perplexity.judge_documents(odd_documents).count() == 8 and perplexity.judge_documents(no_documents).count() == 0
 
 
+def test_perplexity_counts_rare_runs(spark, words, monkeypatch):
+    rows = [(i, ["en", "de", None][i % 3], words(60) + (" ßo rare" if i % 7 == 0 else "")) for i in range(60)] + [(60, "fr", words(40)), (61, "de", "éàü " * 12)]
+    documents = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    every = {r.doc_id: r.perplexity for r in perplexity.judge_documents(documents).collect()}
+    monkeypatch.setattr(spelling, "RAREST", 1e-2)  # most runs are rarer
+    assert {r.doc_id: r.perplexity for r in perplexity.judge_documents(documents).collect()} == pytest.approx(every)
+
+
 def test_every_speaker_becomes_the_assistant(spark):
     # A made-up conversation.
     rows = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi <|end|>"), (1, 2, "bob", "hello"), (1, 3, "ann", None), (2, 0, "system", "x"), (None, None, None, "alone")]
