@@ -107,6 +107,9 @@ def test_perplexity_counts_rare_runs(spark, words, monkeypatch):
     every = {r.doc_id: r.perplexity for r in perplexity.judge_documents(documents).collect()}
     monkeypatch.setattr(spelling, "RAREST", 1e-2)  # most runs are rarer
     assert {r.doc_id: r.perplexity for r in perplexity.judge_documents(documents).collect()} == pytest.approx(every)
+    # Made-up damage: a byte that isn't valid UTF-8 in every text.
+    broken = documents.withColumn("text", F.expr("cast(concat(cast(text as binary), X'20FF') as string)"))
+    assert all(r.perplexity > 1 for r in perplexity.judge_documents(broken).collect())
 
 
 def test_every_speaker_becomes_the_assistant(spark):
