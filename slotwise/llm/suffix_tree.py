@@ -6,16 +6,18 @@ next word, and at each place of a text the longest kept suffix of what came befo
 root knows how often every word of the corpus occurs, and leaves the share of words that were seen once to
 unseen words.
 
-The tree is a Spark table that grows with the corpus. Texts are dealt into groups, and each group is given
-the counts and contexts of what occurs in it. Runs are counted by their length, and only where all
-shorter runs in them are frequent, as a run is never more frequent than its parts.
+The tree is a Spark table that grows with the corpus. Texts are packed in groups, as numbers of their words.
+The groups deal their runs into pieces by key. Each piece adds up the counts of its runs, and answers every
+group in the order in which it sent them, so that no run is ever sent back. A run is counted only where
+the runs in it, one word shorter, are frequent, as it is never more frequent than its parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +27,17 @@ from pyspark.sql import functions as F
 
 from slotwise.llm.spelling import look_up
 from slotwise.llm.toxicity import held_out
-from slotwise.llm.words import mix, run_lengths, slices, split_words, text_bytes
+from slotwise.llm.words import mix, release, slices, split_words
 
 DEPTH = 3
 #: Runs of words that occur less often are left to shorter contexts.
 LEAST = 5
 #: A context stays if twice its count times the divergence from its suffix exceeds this much for each word that follows it.
 DIVERGENCE = 10.0
-#: Texts are scored in groups of about this many bytes.
+#: Texts are packed in groups of about this many bytes.
 GROUP_BYTES = 12_000_000
-#: Many runs at once, each field 8 bytes for each run: its key, that without its last word, that without its first word, its count.
-FIELDS = ["run", "context", "suffix", "n"]
-PACKED = "part int, length int, " + ", ".join(f"{name} binary" for name in FIELDS)
+#: What a piece knows of runs of one length: for a group, of those that it sent; if part is null, of all frequent ones.
+ANSWER = "piece long, part long, length int, runs binary"
 
 
 def score_documents(documents: DataFrame, folds: int = 10) -> DataFrame:
@@ -46,40 +47,34 @@ def score_documents(documents: DataFrame, folds: int = 10) -> DataFrame:
     frequencies alone) and score (the tree's). The tokens of a text are its words in lower case and one end; a
     null text is empty. One in folds documents is held out by the checksum of its id; those without an id never are.
     """
-    spark = documents.sparkSession
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), held_out(F.col("doc_id"), folds).alias("held_out"))
-    size, texts = rows.agg(F.sum(F.octet_length("text")), F.count(F.when(~F.col("held_out"), 1))).first()
-    groups = (size or 0) // GROUP_BYTES + 1
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", F.crc32("text")), F.lit(groups)).cast("int")).repartition(groups, "part")
-
-    def total(counted: DataFrame, least: int) -> DataFrame:
-        """The counts of all groups together: for each group those of its own runs, and once for all (part is null)."""
-        return counted.groupBy("piece").applyInArrow(lambda counts: _add_up(counts, least), PACKED).checkpoint()
-
-    sent = f"piece long, {PACKED}"
-
-    def count(known: DataFrame, lengths: list[int]) -> DataFrame:
-        known = known.filter("part is not null").select("part", "run", "n")
-        return rows.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(lambda texts, shorter: _count_runs(texts, shorter, lengths, groups), sent)
-
-    with _short_lived_shuffles(spark):
-        words = total(rows.groupBy("part").applyInArrow(lambda texts: _count_runs(texts, None, [1], groups), sent), 0)
-        pairs = total(count(words, [2]), LEAST)
-        longer = total(count(pairs, list(range(3, DEPTH + 2))), LEAST)
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    rows = documents.select("doc_id", "text", held_out(F.col("doc_id"), folds).alias("held_out"))
+    packed = rows.mapInArrow(_pack_texts, f"doc_id array<{kind}>, held_out array<boolean>, size long, texts long, tokens binary, words binary")
+    groups = packed.withColumn("part", F.monotonically_increasing_id()).checkpoint()
+    size, texts = groups.agg(F.sum("size"), F.sum("texts")).first()
+    # The highest bits of a key are the number of its piece.
+    shift = 64 - max(1, ((size or 0) // GROUP_BYTES).bit_length())
+    texts_of = groups.select("part", "doc_id", "held_out", "tokens").groupBy("part")
+
+    def total(sent: DataFrame, length: int) -> DataFrame:
+        return sent.groupBy("piece").applyInArrow(lambda runs: _add_up(runs, length, shift), ANSWER).checkpoint()
+
+    with _short_lived_shuffles(documents.sparkSession):
+        sent = "piece long, part long, runs binary"
+        counted = words = total(groups.select("part", "held_out", "tokens", "words").mapInArrow(partial(_count_words, shift=shift), sent), 1)
+        for length in range(2, DEPTH + 2):
+            answers = counted.filter("part is not null").groupBy("part")
+            counted = counted.union(total(texts_of.cogroup(answers).applyInArrow(partial(_count_runs, length=length, shift=shift), sent), length))
 
         vocabulary = unpack(words.filter("part is null"))
         known, total_words, once, twice = vocabulary.agg(F.count(F.when(F.col("n") > 0, 1)), F.sum("n"), *(F.count(F.when(F.col("n") == k, 1)) for k in (1, 2))).first()
-        totals = {"texts": texts, "words": total_words or 0, "known": known, "once": once, "twice": twice}
-        runs = pairs.union(longer)
-        tree = grow_tree(vocabulary.filter(F.col("n") >= LEAST).union(unpack(runs.filter("part is null"))), totals)
+        totals = {"texts": texts or 0, "words": total_words or 0, "known": known, "once": once, "twice": twice}
+        tree = grow_tree(unpack(counted.filter("part is null")).filter(F.col("n") >= LEAST), totals)
 
-    # Each group's part of the tree, beside the counts of its words.
-    held = unpack(words.union(runs).filter("part is not null")).filter(F.col("n") >= LEAST).select("part", "run")
-    branches = held.join(tree, "run").select("part", F.lit(None).cast("binary").alias("word"), F.lit(None).cast("binary").alias("n"), "run", "share", "rest")
-    none = [F.lit(None).cast(kind).alias(name) for name, kind in (("run", "long"), ("share", "double"), ("rest", "double"))]
-    given = words.filter("part is not null").select("part", F.col("run").alias("word"), "n", *none).union(branches)
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return rows.groupBy("part").cogroup(given.groupBy("part")).applyInArrow(partial(_score_group, totals=totals), schema)
+    branches = tree.withColumn("piece", F.shiftrightunsigned("run", shift)).groupBy("piece")
+    given = counted.groupBy("piece").cogroup(branches).applyInArrow(partial(_give_chances, shift=shift), f"{ANSWER}, chances binary")
+    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return texts_of.cogroup(given.groupBy("part")).applyInArrow(partial(_score_group, totals=totals, shift=shift), schema)
 
 
 @contextmanager
@@ -109,14 +104,14 @@ def _stop(totals: dict[str, int]) -> float:
 
 
 def grow_tree(counted: DataFrame, totals: dict[str, int]) -> DataFrame:
-    """The tree (run, share, rest) of counted runs (length, run, context, suffix, n), whose parts are all counted too.
+    """The kept contexts (run, below, rest) of counted runs (length, run, context, suffix, n), whose parts are all counted too.
 
-    share is the chance of a run's last word after the words before it, if these are a kept context. rest is
-    the factor that the run, as a kept context, puts on its suffix's chances of all other words.
+    After a kept context, a word's chance is the count of the run with it, over below. rest is the factor
+    that the context puts on its suffix's chances of all words that it has no counted run for.
     """
     root = F.col("n") * float(root_chances(np.ones(1), totals)[0])
     level = counted.filter("length = 1").select("run", "n", root.alias("chance"))
-    shares, rests = [], []
+    tree = []
     for length in range(2, DEPTH + 2):
         runs = counted.filter(F.col("length") == length).select("run", "context", "suffix", "n")
         runs = runs.join(level.select(F.col("run").alias("context"), F.col("n").alias("total")), "context")
@@ -126,163 +121,209 @@ def grow_tree(counted: DataFrame, totals: dict[str, int]) -> DataFrame:
         below = F.col("all") + F.col("kinds")
         left = (1 - F.col("seen") / below) / F.greatest(1 - F.col("usual"), F.lit(1e-3))
         kept = tested.filter(F.col("gain") > DIVERGENCE * F.col("kinds")).select("context", below.alias("below"), left.alias("rest")).checkpoint()
-        runs = runs.join(kept.drop("rest"), "context", "left").withColumn("share", F.col("n") / F.col("below"))
-        level = runs.select("run", "n", F.coalesce("share", "expected").alias("chance"), "share").checkpoint()
-        shares.append(level.filter("share is not null").select("run", "share", F.lit(None).cast("double").alias("rest")))
-        rests.append(kept.select(F.col("context").alias("run"), F.lit(None).cast("double").alias("share"), "rest"))
-    tree = shares[0]
-    for more in [*shares[1:], *rests]:
-        tree = tree.union(more)
-    return tree.groupBy("run").agg(F.max("share").alias("share"), F.max("rest").alias("rest"))
+        tree.append(kept.withColumnRenamed("context", "run"))
+        if length <= DEPTH:
+            chance = F.coalesce(F.col("n") / F.col("below"), "expected")
+            level = runs.join(kept.drop("rest"), "context", "left").select("run", "n", chance.alias("chance")).checkpoint()
+    return reduce(DataFrame.union, tree)
 
 
-def run_keys(hashes: np.ndarray, longest: int) -> list[np.ndarray]:
-    """For each length from 1, the keys of the runs that end at each word; those that begin before the first word mean nothing."""
-    keys = [hashes]
-    for _ in range(longest - 1):
-        before = np.r_[np.zeros(1, np.uint64), keys[-1][:-1]] if len(hashes) else hashes
-        keys.append(mix(mix(before) + hashes))
-    return keys
+def pack(fields: list[np.ndarray]) -> bytes:
+    """Fields of equal type and length, compressed by the place of their bytes: the high ones are mostly alike."""
+    values = np.stack(fields)
+    planes = np.ascontiguousarray(values.reshape(-1, 1).view(np.uint8).T)
+    return np.array(values.shape, np.int64).tobytes() + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _sorted_runs(packed: pa.Table, *names: str) -> list[np.ndarray]:
-    """Fields of packed runs in the order of the first one."""
-    fields = [_numbers(packed.column(name)) for name in names]
-    order = np.argsort(fields[0])
-    return [field[order] for field in fields]
+def unpacked(packed: bytes, kind: type = np.uint64) -> np.ndarray:
+    """The fields as the rows of an array."""
+    shape, width = np.frombuffer(packed, np.int64, 2), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed[16:], int(shape.prod()) * width, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, -1).T).view(kind).reshape(shape)
 
 
-def _numbers(column: pa.ChunkedArray) -> np.ndarray:
-    return text_bytes(column)[1].view(np.uint64)
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each group of texts: its words' sorted hashes, and the place of each token among them, from 1; an end is 0."""
+    held, size = [], 0
+    for batch in slices(batches):
+        words = split_words(batch.column("text"))
+        held.append((batch.column("doc_id"), batch.column("held_out"), np.insert(words.hashes(), words.bounds[1:], 0)))
+        size += len(words.data)
+        if size >= GROUP_BYTES:
+            yield _pack_group(held, size)
+            held, size = [], 0
+    if held:
+        yield _pack_group(held, size)
 
 
-def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Binaries of so many numbers each."""
-    offsets = np.r_[0, np.cumsum(sizes) * 8].astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+def _pack_group(held: list[tuple], size: int) -> pa.RecordBatch:
+    ids, out, hashes = zip(*held)
+    words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+    lists = [pa.ListArray.from_arrays(pa.array([0, sum(map(len, column))], pa.int32()), pa.concat_arrays(column)) for column in (ids, out)]
+    learned = pc.sum(pc.invert(lists[1].values)).as_py()
+    fields = [*lists, pa.array([size]), pa.array([learned]), pa.array([pack([tokens.astype(np.uint32)])], pa.binary()), pa.array([pack([words[1:]])], pa.binary())]
+    return pa.RecordBatch.from_arrays(fields, ["doc_id", "held_out", "size", "texts", "tokens", "words"])
 
 
-def _count_runs(texts: pa.Table, known: pa.Table | None, lengths: list[int], pieces: int) -> pa.Table:
-    """How often the runs of these lengths occur in a group's texts that are not held out, dealt into pieces by their keys.
+def _tokens(group: pa.Table | pa.RecordBatch, row: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A group's tokens, the text of each, and whether it is learned from."""
+    tokens = unpacked(group.column("tokens")[row].as_py(), np.uint32)[0].astype(np.int64)
+    text = np.cumsum(tokens == 0) - (tokens == 0)
+    return tokens, text, ~group.column("held_out")[row].values.to_numpy(zero_copy_only=False)[text]
 
-    All runs one word shorter than the shortest must be among the known ones that are frequent.
-    """
-    base = lengths[0] - 1
-    if known is not None:
-        frequent, n = _sorted_runs(known, "run", "n")
-        frequent = frequent[n >= LEAST]
-    found = {length: [] for length in lengths}
-    for batch in slices(texts.to_batches()):
-        words = split_words(batch.column("text"))
-        text, (_, place) = words.text_index(), run_lengths(np.diff(words.bounds))
-        learned = ~batch.column("held_out").to_numpy(zero_copy_only=False)[text]
-        keys = run_keys(words.hashes(), lengths[-1])
-        on = np.arange(len(text))
-        if base:
-            good = (place >= base - 1) & (look_up(frequent, np.ones(len(frequent)), keys[base - 1], 0) > 0)
-            on = np.flatnonzero(good)
-        for length in lengths:
-            if base:
-                on = on[place[on] >= length - 1]
-                on = on[good[on - (length - base)]]
-            run, first, which = np.unique(keys[length - 1][on], return_index=True, return_inverse=True)
-            end = on[first]
-            fields = [run, keys[length - 2][end - 1], keys[length - 2][end]] if base else [run]
-            found[length].append([*fields, np.bincount(which, learned[on], len(run)).astype(np.uint64)])
-    tables = []
-    for length, parts in found.items():
-        *fields, n = (np.concatenate(field) for field in zip(*parts))
-        run, first, which = np.unique(fields[0], return_index=True, return_inverse=True)
-        n = np.bincount(which, n, len(run)).astype(np.uint64)
-        piece = (run % np.uint64(pieces)).astype(np.int64)
-        # Runs with the same context lie together, which compresses well.
-        order = np.lexsort((fields[1][first], piece)) if base else np.argsort(piece, kind="stable")
-        numbers, sizes = np.unique(piece, return_counts=True)
-        nothing = pa.nulls(len(sizes), pa.binary())
-        context = _packed(fields[1][first][order], sizes) if base else nothing
-        suffix = _packed(fields[2][first][order], sizes) if base else nothing
-        # The key of a pair follows from its two words.
-        own = nothing if length == 2 else _packed(run[order], sizes)
-        part = pa.array(np.full(len(sizes), texts.column("part")[0].as_py(), np.int32))
-        tables.append(pa.table({"piece": numbers, "part": part, "length": pa.array(np.full(len(sizes), length, np.int32)), "run": own, "context": context, "suffix": suffix, "n": _packed(n[order], sizes)}))
-    return pa.concat_tables(tables)
-
-
-def _add_up(counted: pa.Table, least: int) -> pa.Table:
-    """The counts of one piece's runs over all groups, without runs below the least count."""
-    tables, names = [], ["part", "length", *FIELDS]
-    for length in pc.unique(counted.column("length")).to_pylist():
-        rows = counted.filter(pc.equal(counted.column("length"), length))
-        n, context, suffix = (_numbers(rows.column(name)) for name in ("n", "context", "suffix"))
-        run = mix(mix(context) + suffix) if length == 2 else _numbers(rows.column("run"))
-        kinds, first, which = np.unique(run, return_index=True, return_inverse=True)
-        total = np.bincount(which, n, len(kinds)).astype(np.uint64)
-        good = total >= least
-        kept = good[which]
-        row = np.repeat(np.arange(len(rows)), pc.binary_length(rows.column("n")).to_numpy() // 8)
-        sizes, nothing = np.bincount(row[kept], minlength=len(rows)), pa.nulls(len(rows), pa.binary())
-        lengths = pa.array(np.full(len(rows), length, np.int32))
-        tables.append(pa.table([rows.column("part"), lengths, _packed(run[kept], sizes), nothing, nothing, _packed(total[which][kept], sizes)], names))
-        one = np.array([good.sum()])
-        ends = [_packed(field[first[good]], one) if len(field) else pa.nulls(1, pa.binary()) for field in (context, suffix)]
-        tables.append(pa.table([pa.nulls(1, pa.int32()), lengths[:1], _packed(kinds[good], one), *ends, _packed(total[good], one)], names))
-    return pa.concat_tables(tables)
 
+def _deal(part: int, keys: np.ndarray, fields: list[np.ndarray], shift: int) -> pa.RecordBatch:
+    """Runs as one packed row for each piece; the first field, which mostly rises, is sent as its steps."""
+    order = dealt_order(keys, shift)
+    pieces, first = np.unique(keys[order] >> np.uint64(shift), return_index=True)
+    fields = [field[order] for field in fields]
+    packed = [pack([np.diff(fields[0][a:b], prepend=np.uint64(0)), *(field[a:b] for field in fields[1:])]) for a, b in zip(first, [*first[1:], len(order)])]
+    return pa.RecordBatch.from_arrays([pa.array(pieces.astype(np.int64)), pa.array([part] * len(pieces), pa.int64()), pa.array(packed, pa.binary())], ["piece", "part", "runs"])
 
-def unpack(packed: DataFrame) -> DataFrame:
-    """A row for each of the packed runs."""
-    return packed.mapInArrow(_unpack, "part int, length int, " + ", ".join(f"{name} long" for name in FIELDS))
 
+def dealt_order(keys: np.ndarray, shift: int) -> np.ndarray:
+    """Piece by piece; small numbers are sorted much faster."""
+    return np.argsort((keys >> np.uint64(shift)).astype(np.uint16 if shift >= 48 else np.uint64), kind="stable")
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def run_key(numbers: list[np.ndarray]) -> np.ndarray:
+    """Keys of runs by the numbers of their words; that of one word is its number."""
+    key = numbers[0]
+    for number in numbers[1:]:
+        key = mix(mix(key) + number)
+    return key
+
+
+def _count_words(batches: Iterator[pa.RecordBatch], shift: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            one = batch.slice(row, 1)
-            fields = [text_bytes(one.column(name))[1].view(np.int64) for name in FIELDS]
-            size = len(fields[0])
-            repeated = [one.column(name).take(pa.array(np.zeros(size, np.int64))) for name in ("part", "length")]
-            numbers = [pa.array(field) if len(field) == size else pa.nulls(size, pa.int64()) for field in fields]
-            yield pa.RecordBatch.from_arrays([*repeated, *numbers], ["part", "length", *FIELDS])
+            words = unpacked(batch.column("words")[row].as_py())[0]
+            tokens, _, learned = _tokens(batch, row)
+            n = np.bincount(tokens, learned, len(words) + 1)[1:].astype(np.uint64)
+            yield _deal(batch.column("part")[row].as_py(), words, [words, n], shift)
+
+
+def _count_runs(group: pa.Table, answers: pa.Table, length: int, shift: int) -> pa.Table:
+    """How often the runs of this length occur in a group's texts that are not held out."""
+    tokens, _, learned = _tokens(group)
+    answered = {k: _answers(answers, k, "runs") for k in range(1, length)}
+    *_, (on, which, numbers, key) = islice(find_runs(tokens, answered[1][0], {k: found[0] > 0 for k, found in answered.items()}, shift), length - 1)
+    n = np.bincount(which, learned[on], len(key)).astype(np.uint64)
+    dealt = _deal(group.column("part")[0].as_py(), key, [*numbers, n], shift)
+    del tokens, learned, answered, on, which, numbers, key
+    release()
+    return pa.Table.from_batches([dealt])
 
 
-def chances(hashes: np.ndarray, place: np.ndarray, root: np.ndarray, shares: tuple, rests: tuple) -> np.ndarray:
-    """Each token's chance after the tokens before it; place is that in its text, root the chance without a context.
+def _answers(answers: pa.Table, length: int, column: str, kind: type = np.uint64) -> np.ndarray:
+    """The pieces' answers on a group's runs of this length, in the order in which it dealt them."""
+    rows = answers.filter(pc.equal(answers.column("length"), length)).sort_by("piece").column(column).to_pylist()
+    return np.concatenate([unpacked(row, kind) for row in rows], axis=1) if rows else np.zeros((3, 0), kind)
 
-    shares and rests are the sorted keys of runs and of kept contexts, with their values.
+
+def find_runs(tokens: np.ndarray, words: np.ndarray, frequent: dict[int, np.ndarray], shift: int) -> Iterator[tuple]:
+    """For each length from 2: the tokens at which runs end, which run each is, and the runs' words and keys.
+
+    words has the numbers of the group's words, 0 for rare ones. frequent tells which of the shorter runs are, as dealt.
     """
-    chance, keys = root.copy(), run_keys(hashes, DEPTH + 1)
-    for length in range(1, DEPTH + 1):
-        on = np.flatnonzero(place >= length)
-        rest = look_up(*rests, keys[length - 1][on - 1], -1)
-        on, rest = on[rest >= 0], rest[rest >= 0]
-        own = look_up(*shares, keys[length][on], 0)
-        chance[on] = np.where(own > 0, own, rest * chance[on])
-    return chance
-
-
-def _score_group(texts: pa.Table, given: pa.Table, totals: dict[str, int]) -> pa.Table:
-    known_words, count = _sorted_runs(given, "word", "n")
-    tree = given.filter(pc.is_valid(given.column("run")))
+    word = np.where(np.r_[np.uint64(0), words][tokens] > 0, tokens - 1, -1)
+    at, numbers = word, [words]
+    for length in count(2):
+        on = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0)) + 1
+        kinds, which = np.unique(at[on - 1] << 32 | word[on], return_inverse=True)
+        numbers = [*(number[kinds >> 32] for number in numbers), words[kinds & 0xFFFFFFFF]]
+        key = run_key(numbers)
+        yield on, which, numbers, key
+        known = np.zeros(len(kinds), bool)
+        known[dealt_order(key, shift)] = frequent[length]
+        at = np.full(len(tokens), -1)
+        at[on] = np.where(known[which], which, -1)
+
+
+def _add_up(sent: pa.Table, length: int, shift: int) -> pa.Table:
+    """The counts of one piece's runs over all groups.
+
+    Each group learns its runs' places among the frequent ones, from 1, or 0; for words, their numbers and counts.
+    """
+    piece, parts = sent.column("piece")[0].as_py(), sent.column("part").to_pylist()
+    blocks = [unpacked(row) for row in sent.column("runs").to_pylist()]
+    ends = np.cumsum([block.shape[1] for block in blocks])
+    for block in blocks:
+        np.cumsum(block[0], out=block[0])
+    *numbers, n = np.concatenate(blocks, axis=1)
+    del blocks
+    kinds, first, which = np.unique(run_key(numbers), return_index=True, return_inverse=True)
+    n = np.bincount(which, n, len(kinds)).astype(np.uint64)
+    good = n >= LEAST
+    place = np.where(good, np.cumsum(good), 0).astype(np.uint64)
+    if length == 1:
+        place[good] += np.uint64(piece << shift)
+        answers, own = [place[which], n[which]], [place, place, place, n]
+    else:
+        numbers = [number[first[good]] for number in numbers]
+        answers, own = [place[which]], [kinds[good], run_key(numbers[:-1]), run_key(numbers[1:]), n[good]]
+    packed = [pack([answer[a:b] for answer in answers]) for a, b in zip([0, *ends], ends)]
+    del numbers, first, which, answers
+    release()
+    size = len(parts) + 1
+    return pa.table({"piece": pa.array([piece] * size, pa.int64()), "part": pa.array([*parts, None], pa.int64()), "length": pa.array([length] * size, pa.int32()), "runs": pa.array([*packed, pack(own)], pa.binary())})
+
+
+def unpack(packed: DataFrame) -> DataFrame:
+    """A row for each of the pieces' own runs: key, that without its last word, that without its first word, count."""
+    return packed.select("length", "runs").mapInArrow(_unpack, "length int, run long, context long, suffix long, n long")
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for length, runs in zip(batch.column("length").to_pylist(), batch.column("runs").to_pylist()):
+            fields = unpacked(runs).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(fields.shape[1], length, np.int32)), *map(pa.array, fields)], ["length", "run", "context", "suffix", "n"])
+
+
+def _give_chances(counted: pa.Table, tree: pa.Table, shift: int) -> pa.Table:
+    """For each group's runs in one piece: their counts, and below and rest if they are kept contexts; 0 for all else."""
     run = tree.column("run").to_numpy().view(np.uint64)
     order = np.argsort(run)
-    branches = []
-    for name in ("share", "rest"):
-        value = tree.column(name).to_numpy()[order]
-        branches.append((run[order][~np.isnan(value)], value[~np.isnan(value)]))
-    ends, tokens, kinds = totals["texts"], totals["words"] + totals["texts"], totals["known"] + (totals["texts"] > 0)
-    below = np.log10(tokens + 0.1 * (kinds + 1))
-    result = []
-    for batch in slices(texts.to_batches()):
-        words = split_words(batch.column("text"))
-        own, n = words.hashes(), np.diff(words.bounds) + 1
-        text, place = run_lengths(n)  # the words of each text and its end
-        word = place < n[text] - 1
-        known, hashes, root = np.full(len(text), ends), np.zeros(len(text), np.uint64), np.full(len(text), _stop(totals))
-        known[word] = look_up(known_words, count, own, 0)
-        hashes[word] = own
-        root[word] = root_chances(known[word], totals)
-        base = np.bincount(text, np.log10(known + 0.1)) - n * below
-        score = np.bincount(text, np.log10(chances(hashes, place, root, *branches)))
-        numbers = [n, np.bincount(text, known > 0).astype(np.int64), np.full(len(n), tokens), base, score]
-        result.append(pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *map(pa.array, numbers)], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
-    return pa.Table.from_batches(result)
+    given = []
+    for length in pc.unique(counted.column("length")).to_pylist():
+        rows = counted.filter(pc.equal(counted.column("length"), length))
+        own = unpacked(rows.filter(pc.is_null(rows.column("part"))).column("runs")[0].as_py())
+        keys, _, _, n = own[:, own[3] >= LEAST]
+        kept = [look_up(run[order], tree.column(name).to_numpy()[order], keys, 0) for name in ("below", "rest")]
+        values = [np.r_[0, value].astype(np.float32) for value in (n, *kept)]
+        rows = rows.filter(pc.is_valid(rows.column("part")))
+        places = [(unpacked(runs)[0] & np.uint64((1 << shift) - 1)).astype(np.int64) for runs in rows.column("runs").to_pylist()]
+        chances = pa.array([pack([value[place] for value in values]) for place in places], pa.binary())
+        # Only of words are the counts needed again.
+        runs = rows.column("runs") if length == 1 else pa.nulls(len(rows), pa.binary())
+        given.append(rows.set_column(3, "runs", runs).append_column("chances", chances))
+    return pa.concat_tables(given)
+
+
+def _score_group(group: pa.Table, given: pa.Table, totals: dict[str, int], shift: int) -> pa.Table:
+    tokens, text, _ = _tokens(group)
+    numbers, counts = _answers(given, 1, "runs")[:2]
+    branches = {length: _answers(given, length, "chances", np.float32) for length in range(1, DEPTH + 2)}
+    ends, all_tokens, kinds = totals["texts"], totals["words"] + totals["texts"], totals["known"] + (totals["texts"] > 0)
+    known = np.r_[ends, counts.astype(np.int64)][tokens]
+    chance = np.r_[_stop(totals), root_chances(counts.astype(np.int64), totals)][tokens]
+    n = np.bincount(text)
+    base = np.bincount(text, np.log10(known + 0.1)) - n * np.log10(all_tokens + 0.1 * (kinds + 1))
+
+    frequent = {length: found[0] > 0 for length, found in branches.items()}
+    # For the run that ends at each token, as a context of the next one.
+    _, below, rest = np.insert(branches[1], 0, 0, axis=1)[:, tokens]
+    runs = find_runs(tokens, numbers, frequent, shift)
+    for length, (on, which, _, key) in zip(range(2, DEPTH + 2), runs):
+        found = np.empty((3, len(key)), np.float32)
+        found[:, dealt_order(key, shift)] = branches.pop(length)
+        at = np.zeros((3, len(tokens)), np.float32)
+        at[:, on] = found[:, which]
+        after = np.flatnonzero(below[:-1]) + 1
+        n_after = at[0][after].astype(np.float64)
+        chance[after] = np.where(n_after > 0, n_after / below[after - 1], rest[after - 1] * chance[after])
+        _, below, rest = at
+    score = np.bincount(text, np.log10(chance))
+    fields = [n, np.bincount(text, known > 0).astype(np.int64), np.full(len(n), all_tokens), base, score]
+    return pa.table([group.column("doc_id")[0].values, group.column("held_out")[0].values, *map(pa.array, fields)], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,23 @@ def test_suffix_tree_is_the_same_for_any_grouping(spark, words, monkeypatch):
     assert {r.doc_id: r.score for r in suffix_tree.score_documents(rows).collect()} == pytest.approx(one)
 
 
+def test_suffix_tree_sends_few_bytes_for_each_run(monkeypatch):
+    sent = []
+    deal = suffix_tree._deal
+    monkeypatch.setattr(suffix_tree, "_deal", lambda *given: sent.append((len(given[1]), deal(*given))) or sent[-1][1])
+    pick = random.Random(3)
+    texts = pa.array([" ".join(f"w{pick.randrange(3000)}" for _ in range(500)) for _ in range(400)])  # made-up words
+    batch = pa.record_batch({"doc_id": pa.array(range(400)), "held_out": pa.array([False] * 400), "text": texts})
+    (group,) = suffix_tree._pack_texts(iter([batch]))
+    group = group.append_column("part", pa.array([0]))
+    (words,) = suffix_tree._count_words(iter([group]), 63)
+    answers = pa.concat_tables(suffix_tree._add_up(pa.table(words.slice(i, 1).to_pydict()), 1, 63) for i in range(words.num_rows))
+    pairs = suffix_tree._count_runs(pa.Table.from_batches([group]), answers.filter(pc.is_valid(answers["part"])), 2, 63)
+    text_words = [text.split() for text in texts.to_pylist()]
+    assert sent[-1][0] == len({pair for own in text_words for pair in zip(own, own[1:])})
+    assert sum(map(len, pairs["runs"].to_pylist())) < 6 * sent[-1][0]
+
+
 def test_text_counts_match_a_plain_count():
     texts = ["a b c d e x a b c d e", "a\na\n \n a\na", "é# *ü\n\n", "", None, "q " * 7, "one two three four"]
     found = perplexity.text_counts(pa.array(texts), split_words(pa.array(texts), lower=False))
